@@ -28,50 +28,95 @@ RUN_SCHEMA = ("data_id string, chunk date, in_time timestamp, in_lat double, in_
 _ANCHOR_COLS = ("in_time", "in_lat", "in_lng")
 
 
-def walk_chunk(pdf: pd.DataFrame, radius_km: float) -> pd.DataFrame:
-    """Greedy runs of one (vehicle, chunk), given the incoming anchor in ``in_*`` (may be null)."""
-    pdf = pdf.sort_values(["location_at", "location_lat", "location_lng"], kind="mergesort")
-    t = pdf["location_at"].to_numpy()
-    lat = pdf["location_lat"].to_numpy(dtype=float)
-    lng = pdf["location_lng"].to_numpy(dtype=float)
-    n = len(pdf)
-    first = pdf.iloc[0]
-    in_time, in_lat, in_lng = first["in_time"], first["in_lat"], first["in_lng"]
+def walk_chunk(t, lat, lng, incoming, radius_km: float) -> list[tuple]:
+    """Greedy runs of one (vehicle, chunk) whose points are sorted by time, latitude, longitude.
+
+    ``incoming`` is the (time, lat, lng) anchor open at the end of the previous
+    chunk, or None.  Returns (anchor_time, anchor_lat, anchor_lng, last_time,
+    points) per run in order; the last run's anchor is the outgoing anchor.
+    """
+    n = len(t)
     runs = []
-    if pd.notna(in_time):
-        anchor = (in_time, float(in_lat), float(in_lng))
-    else:
-        anchor = (t[0], lat[0], lng[0])
-    # Index of the first point not yet assigned; the anchor may lie in an earlier chunk.
+    anchor = incoming if incoming is not None else (t[0], lat[0], lng[0])
     pos = 0
     while pos < n:
         a_t, a_lat, a_lng = anchor
-        j = pos
-        step = 256
-        end = n
+        j, step, end = pos, 64, n
         while j < n:
             hi = min(n, j + step)
-            d = haversine_km_np(a_lat, a_lng, lat[j:hi], lng[j:hi])
-            far = np.nonzero(d > radius_km)[0]
+            far = np.flatnonzero(haversine_km_np(a_lat, a_lng, lat[j:hi], lng[j:hi]) > radius_km)
             if far.size:
                 end = j + int(far[0])
                 break
-            j = hi
-            step *= 2
+            j, step = hi, step * 2
         if end > pos:
             runs.append((a_t, a_lat, a_lng, t[end - 1], end - pos))
         if end < n:
             anchor = (t[end], lat[end], lng[end])
         pos = end
-    out = pd.DataFrame(runs, columns=["anchor_time", "anchor_lat", "anchor_lng", "last_time", "points"])
-    out["data_id"] = first["data_id"]
-    out["chunk"] = first["chunk"]
-    out["in_time"], out["in_lat"], out["in_lng"] = in_time, in_lat, in_lng
-    out["is_last"] = False
-    if len(out):
-        out.loc[out.index[-1], "is_last"] = True
-    out["points"] = out["points"].astype("int64")
-    return out[[c.split()[0] for c in RUN_SCHEMA.split(", ")]]
+    return runs
+
+
+_OUT_COLS = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
+
+
+def _walk_frame(pdf: pd.DataFrame, radius_km: float) -> pd.DataFrame:
+    """Walk every complete (vehicle, chunk) group of a sorted frame."""
+    ids = pdf["data_id"].to_numpy()
+    chunks = pdf["chunk"].to_numpy()
+    t = pdf["location_at"].to_numpy()
+    lat = pdf["location_lat"].to_numpy(dtype=float)
+    lng = pdf["location_lng"].to_numpy(dtype=float)
+    in_t = pdf["in_time"].to_numpy()
+    in_lat = pdf["in_lat"].to_numpy(dtype=float)
+    in_lng = pdf["in_lng"].to_numpy(dtype=float)
+    starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (chunks[1:] != chunks[:-1])])
+    bounds = np.r_[starts, len(pdf)]
+    out = {c: [] for c in _OUT_COLS}
+    for s, e in zip(bounds[:-1], bounds[1:]):
+        incoming = None if pd.isna(in_t[s]) else (in_t[s], in_lat[s], in_lng[s])
+        runs = walk_chunk(t[s:e], lat[s:e], lng[s:e], incoming, radius_km)
+        for k, (a_t, a_lat, a_lng, last, npts) in enumerate(runs):
+            out["data_id"].append(ids[s])
+            out["chunk"].append(chunks[s])
+            out["in_time"].append(in_t[s])
+            out["in_lat"].append(in_lat[s])
+            out["in_lng"].append(in_lng[s])
+            out["anchor_time"].append(a_t)
+            out["anchor_lat"].append(a_lat)
+            out["anchor_lng"].append(a_lng)
+            out["last_time"].append(last)
+            out["points"].append(npts)
+            out["is_last"].append(k == len(runs) - 1)
+    frame = pd.DataFrame(out, columns=_OUT_COLS)
+    for c in ("in_time", "anchor_time", "last_time"):
+        frame[c] = pd.to_datetime(frame[c])
+    frame["points"] = frame["points"].astype("int64")
+    return frame
+
+
+def _walk_partition(batches, radius_km: float):
+    """Walk a partition sorted by (vehicle, chunk, position order), batch by batch.
+
+    A group cut by a batch boundary is carried into the next batch, so memory
+    holds one batch plus one group.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        ids, chunks = pdf["data_id"].to_numpy(), pdf["chunk"].to_numpy()
+        last = len(pdf) - 1
+        cut = last
+        while cut > 0 and ids[cut - 1] == ids[last] and chunks[cut - 1] == chunks[last]:
+            cut -= 1
+        carry = pdf.iloc[cut:].reset_index(drop=True)
+        if cut > 0:
+            yield _walk_frame(pdf.iloc[:cut].reset_index(drop=True), radius_km)
+    if carry is not None and len(carry):
+        yield _walk_frame(carry, radius_km)
 
 
 def _walk(points: DataFrame, incoming: DataFrame | None, radius_km: float) -> DataFrame:
@@ -80,7 +125,9 @@ def _walk(points: DataFrame, incoming: DataFrame | None, radius_km: float) -> Da
                                    zip(_ANCHOR_COLS, ("timestamp", "double", "double"))])
     else:
         pts = points.join(incoming, ["data_id", "chunk"])
-    return pts.groupBy("data_id", "chunk").applyInPandas(lambda pdf: walk_chunk(pdf, radius_km), RUN_SCHEMA)
+    ordered = (pts.repartition("data_id", "chunk")
+               .sortWithinPartitions("data_id", "chunk", "location_at", "location_lat", "location_lng"))
+    return ordered.mapInPandas(lambda it: _walk_partition(it, radius_km), RUN_SCHEMA)
 
 
 def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_rounds: int = 400) -> DataFrame:

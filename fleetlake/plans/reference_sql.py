@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB) for the queries, keyed by query name."""
+
+REFERENCE_SQL: dict[str, str] = {}

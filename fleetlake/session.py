@@ -12,12 +12,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on.  AQE re-plans joins and coalesces or splits
-#: shuffle partitions at run time; UTC makes the partition keys well defined.
+#: Settings every job relies on.  UTC makes the partition keys and dates well
+#: defined.  AQE re-plans joins and coalesces or splits shuffle partitions at
+#: run time; the small minimum coalesced size keeps a small partitioned write
+#: spread over several tasks, while large inputs still get partitions of the
+#: advisory size and skewed ones are split.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 

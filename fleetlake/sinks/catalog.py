@@ -37,7 +37,12 @@ def register_table(spark: SparkSession, table: str, path: str, schema: T.StructT
     name = qualified(database, table)
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    exists = spark.catalog.tableExists(f"{database}.{table}")
+    if exists and _schema_of(spark, database, table) != [(f.name, f.dataType.simpleString()) for f in schema.fields]:
+        # Another shape under the same name: the registration (not the data) is replaced.
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
         if not current or current[0]["data_type"].rstrip("/") != _as_uri(spark, path).rstrip("/"):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -47,6 +52,10 @@ def register_table(spark: SparkSession, table: str, path: str, schema: T.StructT
     return name
 
 
+def _schema_of(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]]:
+    return [(c.name, c.dataType) for c in spark.catalog.listColumns(table, database)]
+
+
 def _as_uri(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

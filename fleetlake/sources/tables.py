@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.models import SHIPPED_MODELS, TableModel, models_from_table
+from fleetlake.session import configure
 
 FEED_LINES = "feed_lines"
 SOURCE_OBJECTS = "source_objects"
@@ -31,7 +32,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of ``folder``."""
+    """One input table of ``folder`` (the session is set to the settings the jobs need)."""
+    configure(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
