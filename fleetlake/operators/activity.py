@@ -100,9 +100,13 @@ def fleet_size_daily(vehicles: DataFrame, first_day: str, last_day: str) -> Data
           .agg(F.min(F.when(F.col("event") == "register", F.col("at"))).alias("first_reg"),
                F.min(F.when(F.col("event") == "deregister", F.col("at"))).alias("first_dereg")))
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
-    firsts = (ev.select("organization_id", F.greatest(F.to_date("first_reg"), lo).alias("d"),
-                        F.lit(1).alias("r"), F.lit(0).alias("x"))
-              .unionByName(ev.select("organization_id", F.greatest(F.to_date("first_dereg"), lo).alias("d"),
+
+    def clipped(c: str) -> Column:
+        # greatest() skips nulls, so a missing event must stay null explicitly.
+        return F.when(F.col(c).isNotNull(), F.greatest(F.to_date(c), lo))
+
+    firsts = (ev.select("organization_id", clipped("first_reg").alias("d"), F.lit(1).alias("r"), F.lit(0).alias("x"))
+              .unionByName(ev.select("organization_id", clipped("first_dereg").alias("d"),
                                      F.lit(0).alias("r"), F.lit(1).alias("x")))
               .filter(F.col("d").isNotNull() & (F.col("d") <= hi))
               .groupBy("organization_id", "d").agg(F.sum("r").alias("r"), F.sum("x").alias("x")))

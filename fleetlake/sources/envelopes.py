@@ -26,9 +26,19 @@ def is_blank(body: Column) -> Column:
     return F.coalesce(body.rlike(r"^\s*$"), F.lit(True))
 
 
+def is_json_document(body: Column) -> Column:
+    """True when the whole line is one complete JSON object or array.
+
+    ``from_json`` alone can return a partial record for a line cut short inside
+    a nested object, so completeness is checked with the token scanners, which
+    fail on any truncation.
+    """
+    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+
+
 def parse_envelopes(body: Column, schema: T.StructType) -> Column:
     """The envelopes on a line as ``array<schema>``, null when not valid JSON objects."""
-    return F.from_json(body, T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(is_json_document(body), F.from_json(body, T.ArrayType(schema), JSON_OPTIONS))
 
 
 def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
