@@ -153,7 +153,8 @@ def hotspot_clusters(spark: SparkSession, folder: str, cell_degrees: float = 0.0
     return proximity.hotspot_clusters(pts, cell_degrees, min_reports, checkpoint=_checkpointer(spark))
 
 
-def _lags(spark: SparkSession, folder: str) -> DataFrame:
+def location_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per update with both times: organization and at minus location_at in seconds (microsecond precision)."""
     v = _vehicles(spark, folder)
     ups = v.filter((F.col("event") == "update") & F.col("at").isNotNull() & F.col("location_at").isNotNull())
     lag = (F.unix_micros("at") - F.unix_micros("location_at")) / F.lit(1_000_000.0)
@@ -162,12 +163,12 @@ def _lags(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 50th, 90th and 99th percentile of the location-fix lag per organization."""
-    return quantiles.exact_quantiles(_lags(spark, folder), ["organization_id"], "lag")
+    return quantiles.exact_quantiles(location_lags(spark, folder), ["organization_id"], "lag")
 
 
 def approx_location_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based median and tail of the location-fix lag per organization."""
-    return quantiles.approx_quantiles(_lags(spark, folder), ["organization_id"], "lag")
+    return quantiles.approx_quantiles(location_lags(spark, folder), ["organization_id"], "lag")
 
 
 def approx_distinct_vehicles_daily(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:

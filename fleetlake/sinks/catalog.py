@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,33 +28,59 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> No
 def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
                    fmt: str = "parquet", partition_by: Sequence[str] = PARTITION_COLUMNS,
                    database: str = DEFAULT_DATABASE) -> str:
-    """Register (or re-point) ``database.table`` over the dataset at ``path``.
+    """Register ``database.table`` over the dataset at ``path``, or swap it to a new dataset.
 
     The table is created from the declared schema, so an empty dataset is still
-    a typed, queryable, partitioned table.  Partitions already on disk are then
-    recovered so they are visible to SQL.  Returns the qualified name.
+    a typed, queryable, partitioned table, and the partitions on disk are
+    recovered so SQL sees them.  When the table already points at ``path`` with
+    the same format and schema, only new partitions are added.  Otherwise the
+    new version is registered under a staging name with all its partitions, the
+    old registration is dropped (its files are kept) and the staging name is
+    renamed: readers see the old version or the new one, never a mix of the
+    two.  Returns the qualified name.
     """
     ensure_database(spark, database)
     name = qualified(database, table)
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    exists = spark.catalog.tableExists(f"{database}.{table}")
-    if exists and _schema_of(spark, database, table) != [(f.name, f.dataType.simpleString()) for f in schema.fields]:
-        # Another shape under the same name: the registration (not the data) is replaced.
+    wanted_schema = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        same = (_location(spark, name) == _as_uri(spark, path).rstrip("/")
+                and _provider(spark, name) == fmt.lower()
+                and _schema_of(spark, database, table) == wanted_schema)
+        if same:
+            refresh_partitions(spark, table, database)
+            return name
+    staging = f"{table}__{uuid.uuid4().hex[:8]}"
+    _create(spark, qualified(database, staging), schema, fmt, partition_by, path)
+    refresh_partitions(spark, staging, database)
+    if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"DROP TABLE {name}")
-        exists = False
-    if exists:
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
-        if not current or current[0]["data_type"].rstrip("/") != _as_uri(spark, path).rstrip("/"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{parts} LOCATION '{path}'")
-    refresh_partitions(spark, table, database)
+    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {name}")
+    spark.sql(f"REFRESH TABLE {name}")
     return name
 
 
+def _create(spark: SparkSession, name: str, schema: T.StructType, fmt: str, partition_by: Sequence[str],
+            path: str) -> None:
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{parts} LOCATION '{path}'")
+
+
+def _describe(spark: SparkSession, name: str, key: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(f"col_name = '{key}'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    return (_describe(spark, name, "Location") or "").rstrip("/")
+
+
+def _provider(spark: SparkSession, name: str) -> str:
+    return (_describe(spark, name, "Provider") or "").lower()
+
+
 def _schema_of(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]]:
-    return [(c.name, c.dataType) for c in spark.catalog.listColumns(table, database)]
+    return [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{table}")]
 
 
 def _as_uri(spark: SparkSession, path: str) -> str:
@@ -66,18 +93,18 @@ def _as_uri(spark: SparkSession, path: str) -> str:
 def refresh_partitions(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> None:
     """Make partitions added since the last run visible and drop cached file listings."""
     name = qualified(database, table)
-    if spark.table(f"{database}.{table}").schema and _is_partitioned(spark, database, table):
+    if _is_partitioned(spark, database, table):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 
 def _is_partitioned(spark: SparkSession, database: str, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(table, database))
+    return any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}"))
 
 
 def table_columns(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Columns of a registered table: column_name, data_type, is_partition, in table order."""
-    cols = spark.catalog.listColumns(table, database)
+    cols = spark.catalog.listColumns(f"{database}.{table}")
     rows = [(c.name, c.dataType, bool(c.isPartition), i) for i, c in enumerate(cols)]
     schema = "column_name string, data_type string, is_partition boolean, ordinal int"
     return spark.createDataFrame(rows, schema)

@@ -10,7 +10,8 @@ from fleetlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="fleetlake-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="fleetlake-tests", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
