@@ -1,11 +1,12 @@
 """Operating periods: current state, overlaps, coverage and updates inside periods.
 
 Interval joins are done on time buckets: each period is exploded into the UTC
-days it covers and joined with equal (organization, day) keys, then the exact
-interval test is applied.  Candidate pairs are limited to those sharing a day
-of one organization, not every pair of the organization, and the key spreads a
-busy organization over its days.  A pair that shares several days is kept only
-in the day its overlap starts, so nothing is counted twice.
+hours (or, for merged coverage, days) it covers and joined on equal
+(organization, bucket) keys, then the exact interval test is applied.
+Candidate pairs are limited to those sharing a bucket of one organization, not
+every pair of the organization, and the key spreads a busy organization over
+its hours.  A pair that shares several buckets is kept only in the bucket its
+overlap starts, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -62,18 +63,28 @@ def covered_days(start: Column, finish: Column) -> Column:
     return F.sequence(F.to_date(start), last)
 
 
+def covered_hours(start: Column, finish: Column) -> Column:
+    """Starts of the UTC hours that the half-open interval [start, finish) touches."""
+    last = F.date_trunc("hour", finish - F.expr("INTERVAL 1 MICROSECOND"))
+    return F.sequence(F.date_trunc("hour", start), last, F.expr("INTERVAL 1 HOUR"))
+
+
 def overlapping_operating_periods(current: DataFrame) -> DataFrame:
-    """Pairs of current periods of one organization whose windows overlap."""
+    """Pairs of current periods of one organization whose windows overlap.
+
+    Periods are joined on (organization, hour) buckets they cover; a pair is
+    kept only in the hour its overlap starts, so it is reported once.
+    """
     iv = valid_intervals(current).select("organization_id", "data_id", "operation_start", "operating_finish")
-    days = iv.select("*", F.explode(covered_days(F.col("operation_start"), F.col("operating_finish"))).alias("d"))
-    a, b = days.alias("a"), days.alias("b")
-    pairs = a.join(b, (F.col("a.organization_id") == F.col("b.organization_id")) & (F.col("a.d") == F.col("b.d"))
+    hours = iv.select("*", F.explode(covered_hours(F.col("operation_start"), F.col("operating_finish"))).alias("h"))
+    a, b = hours.alias("a"), hours.alias("b")
+    pairs = a.join(b, (F.col("a.organization_id") == F.col("b.organization_id")) & (F.col("a.h") == F.col("b.h"))
                    & (F.col("a.data_id") < F.col("b.data_id"))
                    & (F.col("a.operation_start") < F.col("b.operating_finish"))
                    & (F.col("b.operation_start") < F.col("a.operating_finish")))
     start = F.greatest("a.operation_start", "b.operation_start")
     end = F.least("a.operating_finish", "b.operating_finish")
-    return (pairs.filter(F.to_date(start) == F.col("a.d"))
+    return (pairs.filter(F.date_trunc("hour", start) == F.col("a.h"))
             .select(F.col("a.organization_id").alias("organization_id"), F.col("a.data_id").alias("first_id"),
                     F.col("b.data_id").alias("second_id"), start.alias("overlap_start"), end.alias("overlap_end")))
 
@@ -130,19 +141,28 @@ def updates_outside_periods(vehicles: DataFrame, current: DataFrame) -> DataFram
 
 
 def updates_per_operating_period(vehicles: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per distinct period: updates of the same organization inside [start, finish), and their vehicles."""
+    """Per distinct period: updates of the same organization inside [start, finish), and their vehicles.
+
+    Periods are exploded into the UTC hours they cover and joined with the
+    updates of the same (organization, hour); each update falls in one hour, so
+    each (update, period) match is produced once and the candidates are the
+    updates of the hours a period touches, not all of its organization's.
+    """
     iv = (valid_intervals(periods)
           .select("organization_id", "data_id", "operation_start", "operating_finish").distinct())
-    days = iv.select("*", F.explode(covered_days(F.col("operation_start"), F.col("operating_finish"))).alias("d"))
+    hours = iv.select("*", F.explode(covered_hours(F.col("operation_start"), F.col("operating_finish"))).alias("h"))
     ups = (vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull())
            .select("organization_id", F.col("data_id").alias("vehicle_id"), "location_at",
-                   F.to_date("location_at").alias("d")))
-    matched = (days.join(ups, ["organization_id", "d"])
+                   F.date_trunc("hour", "location_at").alias("h")))
+    matched = (hours.join(ups, ["organization_id", "h"])
                .filter((F.col("operation_start") <= F.col("location_at"))
                        & (F.col("location_at") < F.col("operating_finish"))))
-    vid = F.when(has_vehicle_id("vehicle_id"), F.col("vehicle_id"))
     keys = ["organization_id", "data_id", "operation_start", "operating_finish"]
-    counts = matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("updates"), F.countDistinct(vid).alias("vehicles"))
+    # Two aggregation steps instead of count(DISTINCT): the first combines
+    # matches map-side per (period, vehicle), the second counts per period.
+    per_vehicle = matched.groupBy(*keys, "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_vehicle.groupBy(*keys).agg(
+        F.sum("n").alias("updates"), F.count(F.when(has_vehicle_id("vehicle_id"), F.lit(1))).alias("vehicles"))
     return (iv.join(counts, keys, "left")
             .select(*keys, F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates"),
                     F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles")))

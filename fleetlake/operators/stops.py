@@ -2,14 +2,15 @@
 
 A run starts at a position (its anchor); each following position joins the run
 while it lies within ``radius_km`` of the anchor, otherwise it starts a new
-run.  The rule is sequential, so each (vehicle, day) chunk is walked in order
+run.  The rule is sequential, so each (vehicle, week) chunk is walked in order
 inside one task with numpy, starting from the anchor that was open at the end
 of the vehicle's previous chunk.  That incoming anchor is not known until the
 previous chunk is done, so chunks are first walked as if nothing came before,
 and then only the chunks whose incoming anchor turned out different are walked
 again, round after round, until no incoming anchor changes.  A run that spans
 k chunks settles after at most k rounds; each round touches only the changed
-chunks.  Each task holds one vehicle-day, whatever the size of the whole track.
+chunks.  A task holds one vehicle-week at a time, whatever the size of the
+whole track.
 """
 
 from __future__ import annotations
@@ -125,19 +126,27 @@ def _walk(points: DataFrame, incoming: DataFrame | None, radius_km: float) -> Da
                                    zip(_ANCHOR_COLS, ("timestamp", "double", "double"))])
     else:
         pts = points.join(incoming, ["data_id", "chunk"])
-    ordered = (pts.repartition("data_id", "chunk")
+    # Partition on a hash of the chunk key, which no join output already
+    # satisfies: a plain repartition on the key columns can be dropped as
+    # redundant after the join and then lost when adaptive execution turns
+    # that join into a broadcast, scattering a chunk over many partitions.
+    ordered = (pts.repartition(F.xxhash64("data_id", "chunk"))
                .sortWithinPartitions("data_id", "chunk", "location_at", "location_lat", "location_lng"))
     return ordered.mapInPandas(lambda it: _walk_partition(it, radius_km), RUN_SCHEMA)
 
 
-def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_rounds: int = 400) -> DataFrame:
+def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_rounds: int = 400,
+               chunk_unit: str = "week") -> DataFrame:
     """Greedy runs of every track: one row per (vehicle, anchor) with last time and points.
 
-    ``checkpoint`` is applied to each round's run table to cut lineage (pass a
-    function such as ``lambda df: df.checkpoint()``).
+    Chunks are calendar ``chunk_unit`` periods (UTC) of one vehicle: long
+    enough that few runs span several of them (each such span costs a round),
+    short enough that one chunk is a bounded amount of data.  ``checkpoint`` is
+    applied to each round's run table to cut lineage (pass a function such as
+    ``lambda df: df.checkpoint()``).
     """
     pts = points.select("data_id", "location_at", "location_lat", "location_lng",
-                        F.to_date("location_at").alias("chunk"))
+                        F.to_date(F.date_trunc(chunk_unit, "location_at")).alias("chunk"))
     cut = checkpoint or (lambda df: df)
     runs = cut(_walk(pts, None, radius_km))
     wc = Window.partitionBy("data_id").orderBy("chunk")

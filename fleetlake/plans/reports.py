@@ -39,6 +39,16 @@ def _checkpointer(spark: SparkSession):
     return lambda df: df.checkpoint(eager=True)
 
 
+def _track_points(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated positions, materialised once in the shared folder.
+
+    The track reports read their points in several branches (windows per
+    chunk, one-row-per-chunk summaries); without the cut each branch would
+    parse the raw lines again.
+    """
+    return _checkpointer(spark)(tracks.positions(_vehicles(spark, folder)))
+
+
 def daily_fleet_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC date, organization and event: vehicle events, distinct vehicles, events with a latitude."""
     return activity.daily_fleet_activity(_vehicles(spark, folder))
@@ -121,18 +131,17 @@ def vehicle_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive positions implying more than 200 km/h."""
-    return tracks.speed_outliers(tracks.positions(_vehicles(spark, folder)))
+    return tracks.speed_outliers(_track_points(spark, folder))
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting sessions of each vehicle, split at silences over ten minutes."""
-    return tracks.reporting_sessions(tracks.positions(_vehicles(spark, folder)))
+    return tracks.reporting_sessions(_track_points(spark, folder))
 
 
 def dwell_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Where vehicles stood still: runs within 100 m lasting at least ten minutes."""
-    pts = tracks.positions(_vehicles(spark, folder))
-    return stops.dwell_stops(pts, 0.1, 10.0, checkpoint=_checkpointer(spark))
+    return stops.dwell_stops(_track_points(spark, folder), 0.1, 10.0, checkpoint=_checkpointer(spark))
 
 
 def geo_grid_heatmap(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,10 @@ def is_json_document(body: Column) -> Column:
     a nested object, so completeness is checked with the token scanners, which
     fail on any truncation.
     """
-    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+    head = F.regexp_extract(body, r"^\s*(\S)", 1)
+    return (F.when(head == "{", F.json_object_keys(body).isNotNull())
+            .when(head == "[", F.json_array_length(body).isNotNull())
+            .otherwise(F.lit(False)))
 
 
 def parse_envelopes(body: Column, schema: T.StructType) -> Column:

@@ -38,7 +38,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FEED_LINES).select("object_key", "line_no", "body")
+    """Every raw-zone line (object_key, line_no, body), spread over at least the default parallelism."""
+    return spread(read_table(spark, folder, FEED_LINES).select("object_key", "line_no", "body"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` when its scan plans fewer partitions than the cluster has cores.
+
+    Parsing JSON is the dominant cost and runs in the scan's tasks; a file
+    stored as one large row group would otherwise be parsed by a single task.
+    Inputs already split into many partitions are left as they are, so large
+    inputs pay no extra shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def table_models_df(spark: SparkSession, folder: str) -> DataFrame:
