@@ -112,3 +112,12 @@ def validate_model_change(spark: SparkSession, folder: str) -> DataFrame:
     current = models_df.filter(F.col("table_name") == "vehicle").dropDuplicates(["table_name", "position"])
     return model_change(current, propose_vehicle_change(models_df))
 
+
+
+def feed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every envelope of the raw zone with its line and position: object_key, line_no, element, fields.
+
+    Blank and malformed lines yield none; an array line yields one envelope per element.
+    """
+    models = load_models(spark, folder)
+    return envelopes(feed_lines(spark, folder), models)

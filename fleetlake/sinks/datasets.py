@@ -21,9 +21,10 @@ from fleetlake.models import PARTITION_COLUMNS
 #: Formats a table may be written in.
 FORMATS = ("parquet", "orc", "json", "csv")
 
-#: Reader options that make text formats round-trip exactly.
+#: Options that make text formats round-trip exactly.  CSV marks null as \N so
+#: it stays apart from empty text (written as a quoted empty field).
 FORMAT_OPTIONS = {
-    "csv": {"header": "true", "nullValue": "\u0000", "emptyValue": "", "escape": "\"",
+    "csv": {"header": "true", "escape": "\"", "nullValue": "\\N",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
