@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.models import (OPERATING_PERIOD_MODEL, SHIPPED_MODELS, VEHICLE_MODEL, ColumnSpec, TableModel,
                               models_from_table, models_to_table, read_schema, require_valid, union_paths)
 from fleetlake.operators.transform import build_table, passthrough
-from fleetlake.plans.zone import Zone, load_pending, table_stats
+from fleetlake.plans.zone import Zone, load_pending, table_stats, written_stats
 from fleetlake.sinks.catalog import register_table, table_columns
 from fleetlake.sinks.datasets import FORMATS, read_dataset, write_partitioned
 from fleetlake.sources.envelopes import explode_envelopes
@@ -43,23 +43,26 @@ DEPOT_MODEL = TableModel("depot", (
 BATTERY_COLUMN = ColumnSpec(9, "data.battery", "battery", "IntegerType")
 
 
-def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel]) -> None:
+def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel]) -> dict:
     """Parse ``lines`` once, append each model's rows to its dataset and register every table.
 
     With several models the routed envelopes are persisted so each model's
-    write reuses one parse; rows of other entities are not kept.
+    write reuses one parse; rows of other entities are not kept.  Returns
+    ``{model name: (model, rows written)}``.
     """
     schema = read_schema(union_paths(models))
     env = explode_envelopes(lines, schema).filter(F.col("on").isin(*[m.name for m in models]))
     if len(models) > 1:
         env = env.persist(StorageLevel.MEMORY_AND_DISK)
+    written = {}
     try:
         for m in models:
-            zone.append(m, build_table(env, m))
+            written[m.name] = (m, zone.append(m, build_table(env, m)))
             zone.register(m)
     finally:
         if len(models) > 1:
             env.unpersist()
+    return written
 
 
 def transform_raw_zone(spark: SparkSession, folder: str, zone: Zone | None = None) -> DataFrame:
@@ -71,8 +74,7 @@ def transform_raw_zone(spark: SparkSession, folder: str, zone: Zone | None = Non
     require_valid(models_df)
     models = models_from_table(models_df)
     zone = zone or Zone.fresh(spark)
-    build_tables(zone, feed_lines(spark, folder), models)
-    return table_stats(zone, models)
+    return written_stats(zone, build_tables(zone, feed_lines(spark, folder), models))
 
 
 def _single_table(spark: SparkSession, folder: str, model: TableModel) -> DataFrame:

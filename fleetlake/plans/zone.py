@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.models import TableModel, read_schema, union_paths
@@ -58,9 +58,17 @@ class Zone:
         return register_table(self.spark, model.table_name, target, model.output_schema(), self.fmt,
                               database=self.database)
 
-    def append(self, model: TableModel, rows: DataFrame, path: str | None = None) -> None:
+    def append(self, model: TableModel, rows: DataFrame, path: str | None = None) -> int:
+        """Append the model's rows; returns how many were written (observed during the write)."""
         cols = [*model.column_names, "day", "minute"]
-        write_partitioned(rows.select(*cols), path or self.path(model), self.fmt)
+        seen = Observation(f"written_{model.name}_{uuid.uuid4().hex[:8]}")
+        counted = rows.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows"))
+        write_partitioned(counted, path or self.path(model), self.fmt)
+        return int(seen.get.get("rows", 0))
+
+    def partition_count(self, model: TableModel) -> int:
+        """Partitions of the registered table, from the catalog (no data is read)."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.name(model)}").count()
 
     # --- load log ---------------------------------------------------------
 
@@ -85,8 +93,14 @@ class Zone:
         entries.write.mode("append").parquet(self.log_path)
 
 
+def written_stats(zone: Zone, written: dict[str, tuple[TableModel, int]]) -> DataFrame:
+    """One row per model: rows written in this run and the table's partitions per the catalog."""
+    rows = [(name, n, zone.partition_count(model)) for name, (model, n) in written.items()]
+    return zone.spark.createDataFrame(rows, "table_name string, rows bigint, partitions bigint")
+
+
 def table_stats(zone: Zone, models: Sequence[TableModel]) -> DataFrame:
-    """Rows and distinct (day, minute) partitions of each registered model table."""
+    """Rows and distinct (day, minute) partitions of each registered model table, read from its data."""
     parts = [zone.table(m).agg(F.count(F.lit(1)).alias("rows"),
                                F.count_distinct("day", "minute").alias("partitions"))
              .select(F.lit(m.name).alias("table_name"), "rows", "partitions") for m in models]
@@ -113,11 +127,12 @@ def load_pending(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pen
     schema = read_schema(union_paths(models))
     wanted = lines.join(pending.select("object_key").distinct(), "object_key", "left_semi")
     env = explode_envelopes(wanted, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+    counts, cached = [], []
     for m in models:
         keys = pending.filter(F.col("table_name") == m.name).select("object_key")
         rows = build_table(env.join(keys, "object_key", "left_semi"), m, keep=("object_key",))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(rows)
         zone.append(m, rows, f"{zone.root}/_staging/{run_id}/{m.table_name}")
         counts.append(rows.groupBy("object_key").agg(F.count(F.lit(1)).alias("rows_added"))
                       .withColumn("table_name", F.lit(m.name)))
@@ -129,6 +144,8 @@ def load_pending(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pen
     result = result.checkpoint(eager=True)
     zone.record(pending, run_id)
     publish_committed(zone, models)
+    for rows in cached:
+        rows.unpersist()
     env.unpersist()
     pending.unpersist()
     return result
