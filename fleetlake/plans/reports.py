@@ -126,7 +126,7 @@ def position_asof_snapshot(spark: SparkSession, folder: str, instant: str = SNAP
 
 def vehicle_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance each vehicle travelled per day over consecutive positions."""
-    return tracks.vehicle_daily_distance(tracks.positions(_vehicles(spark, folder)))
+    return tracks.vehicle_daily_distance(_track_points(spark, folder))
 
 
 def speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +172,10 @@ def location_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 50th, 90th and 99th percentile of the location-fix lag per organization."""
-    return quantiles.exact_quantiles(location_lags(spark, folder), ["organization_id"], "lag")
+    # The lags are read twice (bucket counts, then the values of the chosen
+    # buckets), so they are materialised once instead of parsing the feed twice.
+    lags = _checkpointer(spark)(location_lags(spark, folder))
+    return quantiles.exact_quantiles(lags, ["organization_id"], "lag")
 
 
 def approx_location_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
