@@ -28,6 +28,16 @@ TYPE_NAMES = {
     "DateType": "date",
 }
 
+#: The same cast targets as Spark data types.
+SPARK_TYPES = {
+    "TimeStampType": T.TimestampType(),
+    "StringType": T.StringType(),
+    "DoubleType": T.DoubleType(),
+    "IntegerType": T.IntegerType(),
+    "BooleanType": T.BooleanType(),
+    "DateType": T.DateType(),
+}
+
 #: Null policies: ``drop`` removes rows whose cast value is null, ``replace``
 #: swaps an exactly empty text for the model's replacement value.
 NULL_POLICIES = ("drop", "replace")
@@ -124,8 +134,7 @@ class TableModel:
 
     def output_schema(self) -> T.StructType:
         """Declared schema of the written table, partition keys last."""
-        fields = [T.StructField(c.column_name, T._parse_datatype_string(c.spark_type), True)
-                  for c in self.columns]
+        fields = [T.StructField(c.column_name, SPARK_TYPES[c.data_type], True) for c in self.columns]
         fields += [T.StructField(p, T.IntegerType(), True) for p in PARTITION_COLUMNS]
         return T.StructType(fields)
 
@@ -134,8 +143,8 @@ def _spec(position, source_path, column_name, data_type, null_policy=None, repla
     return ColumnSpec(position, source_path, column_name, data_type, null_policy, replacement)
 
 
-# The two shipped models.  Table, path, column and type names are the data
-# contract of the written tables and must not change.
+# The two shipped models.  Table, path, column and type names are the schema
+# that readers of the written tables rely on and must not change.
 VEHICLE_MODEL = TableModel("vehicle", (
     _spec(1, "at", "at", "TimeStampType", "drop"),
     _spec(2, "event", "event", "StringType", "drop"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.casts import cast_to, derive_day, derive_minute
-from fleetlake.models import DISCRIMINATOR, PARTITION_COLUMNS, TableModel
+from fleetlake.models import DISCRIMINATOR, TableModel
 from fleetlake.sources.envelopes import envelope_path
 
 
@@ -108,11 +108,8 @@ def rejected_rows(envelopes: DataFrame, model: TableModel, keep: Sequence[str] =
     typed = routed.select(*[F.col(k) for k in keep], *cast_expressions(model))
     drop_cols = [c.column_name for c in model.columns if c.null_policy == "drop"]
     if not drop_cols:
-        return typed.limit(0).withColumn("null_columns", F.array().cast("array<string>"))
+        return typed.filter(F.lit(False)).withColumn("null_columns", F.array().cast("array<string>"))
     nulls = F.array_sort(F.array_compact(F.array(
         *[F.when(F.col(n).isNull(), F.lit(n)) for n in drop_cols])))
     return typed.withColumn("null_columns", nulls).filter(F.size("null_columns") > 0)
 
-
-def partition_columns() -> tuple[str, ...]:
-    return PARTITION_COLUMNS
