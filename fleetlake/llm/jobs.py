@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm import language_id, quality_classifier
+from fleetlake.llm.decontamination import find_leaks
+from fleetlake.llm.quality_rules import judge_quality
+from fleetlake.llm.sampling import fold
+from fleetlake.llm.source_mixing import mix_sources
 from fleetlake.llm.substring_dedup import remove_repeated_passages
 
 
@@ -18,3 +23,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
     return kept.select("doc_id", "n_words", n_removed.alias("n_removed"),
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the aligned words and the score."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score per document, learned from good texts outside the held-out fold."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    trusted = labels.filter((F.col("quality") == 1) & (fold("doc_id") != 0))
+    model = quality_classifier.train(docs.filter(fold("doc_id") != 0), trusted)
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def rotating_weights(docs: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1, repeating, for the sources in code-point order, null last (one row per source)."""
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    return docs.select("source").distinct().withColumn(
+        "weight", F.element_at(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), place % 3 + 1))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix of 1.5 times the corpus with weighted sources."""
+    docs = table(spark, folder, "documents")
+    return mix_sources(docs, rotating_weights(docs), share=1.5, most=2.0).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "finish")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from documents outside the held-out fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.filter(fold("doc_id") != 0))
+    return language_id.identify(docs, model).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures, rule votes and the resulting verdict for each document."""
+    found = judge_quality(table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in first))
