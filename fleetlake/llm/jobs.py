@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm import language_id, quality_classifier
 from fleetlake.llm.decontamination import find_leaks
+from fleetlake.llm.jaccard_join import join_similar
 from fleetlake.llm.quality_rules import judge_quality
 from fleetlake.llm.sampling import fold
 from fleetlake.llm.source_mixing import mix_sources
 from fleetlake.llm.substring_dedup import remove_repeated_passages
+from fleetlake.llm.token_files import read_tokens, write_tokens
+from fleetlake.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +70,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     found = judge_quality(table(spark, folder, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return found.select(*first, *(c for c in found.columns if c not in first))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and its number of links to different texts."""
+    return join_similar(table(spark, folder, "documents"), threshold=0.8, run_words=5)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report what reading them back finds."""
+    found = read_archives(write_archives(table(spark, folder, "pages"), revisit_from=0), payloads=False)
+    page = lambda urn: F.expr(f"cast(nullif(substr({urn}, length('urn:page:') + 1), '') as long)")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        page("refers_to").alias("refers_to"))
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Write the token ids of ``docs`` to files and report each document's place and digest as read back."""
+    return read_tokens(write_tokens(docs, tokenizer, end_id=0)).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files and report each document's place and digest as read back."""
+    return token_digests(table(spark, folder, "documents"), tokenizer_path())
