@@ -12,14 +12,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def matching(c: Column, pattern: str) -> Column:
+    """``c`` as text where it matches ``pattern``, spaces around it aside; null elsewhere."""
+    text = c.cast("string")
+    return F.when(text.rlike(rf"^\s*(?:{pattern})\s*$"), text)
+
+
 def parse_timestamp(c: Column) -> Column:
-    """ISO-8601 text to a timestamp: fraction kept, offset converted, space allowed for ``T``."""
-    return c.try_cast("timestamp")
+    """ISO-8601 text to a timestamp: fraction kept, offset converted, space allowed for ``T``.
+
+    A time without a date is null: Spark would add the day on which the job runs.
+    """
+    return matching(c, r"\d{4}-\d{2}-\d{2}(?:[T ].*)?").try_cast("timestamp")
 
 
 def cast_double(c: Column) -> Column:
     """A number or numeric text to double; other text gives null."""
-    return c.try_cast("double")
+    return matching(c, r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?").try_cast("double")
 
 
 def cast_integer(c: Column) -> Column:
@@ -40,7 +49,7 @@ def cast_boolean(c: Column) -> Column:
 
 def cast_date(c: Column) -> Column:
     """``YYYY-MM-DD`` (time part ignored), ``YYYY-MM`` or ``YYYY`` to a date; impossible dates give null."""
-    return c.try_cast("date")
+    return matching(c, r"\d{4}(?:-\d{2}(?:-\d{2}(?:[T ]\d{2}:.*)?)?)?").try_cast("date")
 
 
 def cast_string(c: Column) -> Column:

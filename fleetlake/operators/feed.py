@@ -8,6 +8,7 @@ some reports need.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def both_tables(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     the models, cast once, apply the shared policies.  Otherwise each model's
     table is built separately and the results are unioned.
     """
-    specs = [{c.column_name: c for c in m.columns} for m in models]
+    specs = [{c.column_name: replace(c, position=0) for c in m.columns} for m in models]
     drop_cols = {c.column_name for m in models for c in m.columns if c.null_policy == "drop"}
     needed = set(columns) | drop_cols | {m.partition_source for m in models}
     shared = all(all(n in s for s in specs) and len({s[n] for s in specs}) == 1 for n in needed)
@@ -84,5 +85,4 @@ def both_tables(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def _renumber(cols):
-    from dataclasses import replace
     return [replace(c, position=i + 1) for i, c in enumerate(cols)]

@@ -1,10 +1,11 @@
 """Connected components of an edge list, as repeated Spark joins.
 
 Each vertex starts with itself as label; every round a vertex takes the
-smallest label among itself and its neighbours.  Rounds stop when no label
-changes, so their number is the longest shortest path in a component.  Each
-round is a join and an aggregation over the edges (map-side combined), and the
-label table is checkpointed between rounds so the plan does not grow.
+smallest label among itself and its neighbours, and then the label of that
+label, so labels travel in jumps that double and a long chain needs few rounds.
+Rounds stop when no label changes.  Each is two joins and an aggregation over the
+edges (map-side combined), and the label table is checkpointed between rounds so
+the plan does not grow.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         checkpoint: Callable[[DataFrame], DataFrame] | None = None,
-                         max_rounds: int = 1000) -> DataFrame:
+                         checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one comparable type (a struct
@@ -32,12 +32,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     if vertices is None:
         vertices = both.select(F.col("a").alias("v")).distinct()
     labels = cut(vertices.select("v", F.col("v").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         new = (labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")))
-        new = cut(new)
+        further = new.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        new = cut(new.join(further, "label", "left").select("v", F.coalesce("next", "label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
             return labels
-    raise RuntimeError("connected components did not converge")

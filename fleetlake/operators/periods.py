@@ -163,8 +163,9 @@ def updates_per_operating_period(vehicles: DataFrame, periods: DataFrame) -> Dat
     per_vehicle = matched.groupBy(*keys, "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
     counts = per_vehicle.groupBy(*keys).agg(
         F.sum("n").alias("updates"), F.count(F.when(has_vehicle_id("vehicle_id"), F.lit(1))).alias("vehicles"))
-    return (iv.join(counts, keys, "left")
-            .select(*keys, F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates"),
+    same = [F.col(f"iv.{k}").eqNullSafe(F.col(f"counts.{k}")) for k in keys]  # a period's id can be null
+    return (iv.alias("iv").join(counts.alias("counts"), same, "left")
+            .select(*(f"iv.{k}" for k in keys), F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates"),
                     F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles")))
 
 

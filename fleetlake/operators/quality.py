@@ -86,17 +86,16 @@ def quarantine_rejected_rows(lines: DataFrame, models: Sequence[TableModel] = SH
 def unrouted_entity_values(envelopes: DataFrame, models_df: DataFrame) -> DataFrame:
     """Discriminator values that reach no table, and the table each would reach ignoring case and spaces.
 
-    ``models_df`` is the ``table_models`` table; its distinct table names are a
-    handful of rows, joined by broadcast.
+    ``models_df`` is the ``table_models`` table.
     """
     names = models_df.select("table_name").distinct()
     on = F.col(DISCRIMINATOR)
-    unrouted = envelopes.join(F.broadcast(names), on == names.table_name, "left_anti")
+    unrouted = envelopes.join(names, on == names.table_name, "left_anti")
     counts = unrouted.groupBy(on.alias("on_value")).agg(F.count(F.lit(1)).alias("envelopes"))
     near = names.select(F.col("table_name").alias("near_table"),
                         F.lower(F.trim(F.col("table_name"))).alias("norm"))
     keyed = counts.withColumn("norm", F.lower(F.regexp_replace("on_value", r"^\s+|\s+$", "")))
-    return (keyed.join(F.broadcast(near), "norm", "left")
+    return (keyed.join(near, "norm", "left")
             .groupBy("on_value", "envelopes").agg(F.min("near_table").alias("near_table")))
 
 
@@ -133,7 +132,7 @@ def _kind(type_text):
             .otherwise("string"))
 
 
-def field_values(envelopes: DataFrame, max_depth: int = 32) -> DataFrame:
+def field_values(envelopes: DataFrame) -> DataFrame:
     """Every (envelope, dotted path, kind) of the envelopes' nested fields.
 
     Objects are expanded one level per step with ``variant_explode``; the loop
@@ -143,8 +142,8 @@ def field_values(envelopes: DataFrame, max_depth: int = 32) -> DataFrame:
     spark = envelopes.sparkSession
     frontier = envelopes.select("object_key", "line_no", "element", F.lit(None).cast("string").alias("prefix"), "v")
     levels = []
-    for depth in range(max_depth):
-        view = f"fleetlake_frontier_{id(frontier)}_{depth}"
+    while levels == [] or not frontier.isEmpty():
+        view = f"fleetlake_frontier_{id(frontier)}_{len(levels)}"
         frontier.createOrReplaceTempView(view)
         step = spark.sql(
             f"SELECT t.object_key, t.line_no, t.element, "
@@ -155,8 +154,6 @@ def field_values(envelopes: DataFrame, max_depth: int = 32) -> DataFrame:
         levels.append(step.select("object_key", "line_no", "element", "path", "kind"))
         frontier = step.filter(F.col("kind") == "object").select(
             "object_key", "line_no", "element", F.col("path").alias("prefix"), "v")
-        if frontier.isEmpty():
-            break
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -206,6 +203,6 @@ def schema_drift_report(lines: DataFrame, model_paths: DataFrame) -> DataFrame:
     leaves = values.filter(F.col("kind").isNotNull() & (F.col("kind") != "object"))
     counts = leaves.groupBy("path").agg(F.count(F.lit(1)).alias("envelopes"))
     src = model_paths.select("source_path").distinct()
-    read = counts.join(F.broadcast(src), (F.col("path") == F.col("source_path"))
+    read = counts.join(src, (F.col("path") == F.col("source_path"))
                        | F.col("source_path").startswith(F.concat(F.col("path"), F.lit("."))), "left_semi")
     return counts.join(read, "path", "left_anti")

@@ -135,7 +135,7 @@ def _walk(points: DataFrame, incoming: DataFrame | None, radius_km: float) -> Da
     return ordered.mapInPandas(lambda it: _walk_partition(it, radius_km), RUN_SCHEMA)
 
 
-def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_rounds: int = 400,
+def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None,
                chunk_unit: str = "week") -> DataFrame:
     """Greedy runs of every track: one row per (vehicle, anchor) with last time and points.
 
@@ -150,7 +150,7 @@ def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_r
     cut = checkpoint or (lambda df: df)
     runs = cut(_walk(pts, None, radius_km))
     wc = Window.partitionBy("data_id").orderBy("chunk")
-    for _ in range(max_rounds):
+    while True:
         used = runs.select("data_id", "chunk", *_ANCHOR_COLS).dropDuplicates(["data_id", "chunk"])
         outgoing = runs.filter("is_last").select("data_id", "chunk", "anchor_time", "anchor_lat", "anchor_lng")
         expected = outgoing.select(
@@ -171,8 +171,6 @@ def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None, max_r
                        changed, radius_km)
         kept = runs.join(changed.select("data_id", "chunk"), ["data_id", "chunk"], "left_anti")
         runs = cut(kept.unionByName(redone))
-    else:
-        raise RuntimeError("dwell runs did not settle")
     return (runs.groupBy("data_id", "anchor_time", "anchor_lat", "anchor_lng")
             .agg(F.max("last_time").alias("last_time"), F.sum("points").alias("points")))
 

@@ -7,7 +7,6 @@ a job returns is what a SQL user of the catalog sees.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from fleetlake.models import (OPERATING_PERIOD_MODEL, SHIPPED_MODELS, VEHICLE_MODEL, ColumnSpec, TableModel,
                               models_from_table, models_to_table, read_schema, require_valid, union_paths)
 from fleetlake.operators.transform import build_table, passthrough
-from fleetlake.plans.zone import Zone, load_pending, table_stats, written_stats
-from fleetlake.sinks.catalog import register_table, table_columns
+from fleetlake.plans.zone import Zone, load_pending, publish_committed, table_stats, written_stats
+from fleetlake.sinks.catalog import table_columns
 from fleetlake.sinks.datasets import FORMATS, read_dataset, write_partitioned
 from fleetlake.sources.envelopes import explode_envelopes
 from fleetlake.sources.tables import feed_lines, read_table, table_models_df
@@ -208,12 +207,14 @@ def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     models = list(SHIPPED_MODELS)
     load_pending(zone, lines, models, every_file_for(lines, models))
     out = None
+    version = zone.new_version()
     for m in models:
-        version = f"{zone.path(m)}_v{uuid.uuid4().hex[:8]}"
         # The rebalance on (day, minute) inside the write gives each partition
         # one task, or a few when a partition is large.
-        write_partitioned(zone.table(m), version)
-        register_table(spark, m.table_name, version, m.output_schema(), zone.fmt, database=zone.database)
+        write_partitioned(zone.table(m), zone.version_path(m, version))
+    zone.record(spark.createDataFrame([], "object_key string, table_name string"), version)
+    publish_committed(zone, models)
+    for m in models:
         stats = (zone.table(m).groupBy("day", "minute")
                  .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col("_metadata.file_path")).alias("files"))
                  .select(F.lit(m.table_name).alias("table_name"), "day", "minute", "rows", "files"))
@@ -224,26 +225,25 @@ def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_tables(spark: SparkSession, folder: str, zone: Zone | None = None) -> DataFrame:
     """Rebuild every table from the whole raw zone and swap the new contents in at once.
 
-    Earlier appends (here: a load of the whole feed before the rebuild) are
-    replaced; the new version is written beside the old one and the catalog is
-    re-pointed, and every file is recorded as loaded for every table.
+    The new version is written beside the old one.  Logging every file as loaded for
+    every table commits it; then the catalog is re-pointed, and later loads append to
+    the new version.
     """
     models_df = table_models_df(spark, folder)
     require_valid(models_df)
     models = models_from_table(models_df)
     zone = zone or Zone.fresh(spark)
     lines = feed_lines(spark, folder)
-    build_tables(zone, lines, models)
-    version = uuid.uuid4().hex[:8]
-    fresh = Zone(spark, f"{zone.root}/_rebuild_{version}", zone.database, zone.fmt)
+    publish_committed(zone, models)
+    version = zone.new_version()
     schema = read_schema(union_paths(models))
     env = explode_envelopes(lines, schema).filter(F.col("on").isin(*[m.name for m in models]))
     env = env.persist(StorageLevel.MEMORY_AND_DISK)
     for m in models:
-        fresh.append(m, build_table(env, m))
-        zone.register(m, fresh.path(m))
+        zone.append(m, build_table(env, m), zone.version_path(m, version))
     env.unpersist()
-    zone.record(every_file_for(lines, models), f"rebuild-{version}")
+    zone.record(every_file_for(lines, models), version)
+    publish_committed(zone, models)
     return table_stats(zone, models)
 
 

@@ -7,6 +7,7 @@ the load log, and the catalog database the tables are registered in.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,7 +40,20 @@ class Zone:
         return cls(spark, fresh_workspace(spark, "structured"), database, fmt)
 
     def path(self, model: TableModel) -> str:
-        return f"{self.root}/{model.table_name}"
+        """The folder that holds the live version of the model's table."""
+        versions = files.names(self.spark, f"{self.root}/_live/{model.table_name}")
+        return f"{self.root}/_versions/{versions[-1]}/{model.table_name}" if versions else f"{self.root}/{model.table_name}"
+
+    def new_version(self) -> str:
+        """A name for a rewrite of tables that sorts after all earlier ones."""
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def version_path(self, model: TableModel, version: str) -> str:
+        return f"{self.root}/_versions/{version}/{model.table_name}"
+
+    def make_live(self, model: TableModel, version: str) -> None:
+        """Let later loads and readers use ``version`` of the table; the mark is one folder, made at once."""
+        files.make_dirs(self.spark, f"{self.root}/_live/{model.table_name}/{version}")
 
     @property
     def log_path(self) -> str:
@@ -77,8 +91,9 @@ class Zone:
         parts = []
         if prior_log is not None:
             parts.append(prior_log.select("object_key", "table_name"))
-        if files.exists(self.spark, self.log_path):
-            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select("object_key", "table_name"))
+        runs = [f"{self.log_path}/{run_id}" for run_id in self.committed_runs()]
+        if runs:
+            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(*runs).select("object_key", "table_name"))
         if not parts:
             return self.spark.createDataFrame([], "object_key string, table_name string")
         out = parts[0]
@@ -86,11 +101,16 @@ class Zone:
             out = out.unionByName(p)
         return out.distinct()
 
+    def committed_runs(self) -> list[str]:
+        """Runs whose log is complete.  A log that was cut off counts for nothing, so its files are loaded again."""
+        return [run_id for run_id in files.names(self.spark, self.log_path)
+                if files.exists(self.spark, f"{self.log_path}/{run_id}/_SUCCESS")]
+
     def record(self, pairs: DataFrame, run_id: str) -> None:
-        """Append (object_key, table_name) pairs to the load log; this write commits a load."""
+        """Log (object_key, table_name) pairs in the run's own folder; its ``_SUCCESS`` file commits the load."""
         entries = pairs.select("object_key", "table_name", F.current_timestamp().alias("loaded_at"),
                                F.lit(run_id).alias("run_id"))
-        entries.write.mode("append").parquet(self.log_path)
+        entries.write.parquet(f"{self.log_path}/{run_id}")
 
 
 def written_stats(zone: Zone, written: dict[str, tuple[TableModel, int]]) -> DataFrame:
@@ -152,16 +172,22 @@ def load_pending(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pen
 
 
 def publish_committed(zone: Zone, models: Sequence[TableModel]) -> None:
-    """Move staged files of every committed run into the tables, then refresh the catalog."""
+    """Bring the results of committed runs into the tables, then refresh the catalog.
+
+    A load's staged files are moved into the live version; a rewrite's version becomes
+    the live one.  Runs already published are skipped.
+    """
     spark = zone.spark
-    runs = []
-    if files.exists(spark, zone.log_path):
-        runs = [r["run_id"] for r in spark.read.schema(LOG_SCHEMA).parquet(zone.log_path)
-                .select("run_id").distinct().collect()]
-    for run_id in runs:
+    published = set(files.names(spark, f"{zone.root}/_published"))
+    for run_id in zone.committed_runs():
+        if run_id in published:
+            continue
         for m in models:
+            if files.exists(spark, zone.version_path(m, run_id)):
+                zone.make_live(m, run_id)
             staged = f"{zone.root}/_staging/{run_id}/{m.table_name}"
             if files.exists(spark, staged):
                 files.move_tree(spark, staged, zone.path(m))
+        files.make_dirs(spark, f"{zone.root}/_published/{run_id}")
     for m in models:
         zone.register(m)

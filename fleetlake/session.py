@@ -16,17 +16,15 @@ from pyspark.sql import SparkSession
 #: defined.  AQE re-plans joins and coalesces or splits shuffle partitions at
 #: run time; the small minimum coalesced size keeps a small partitioned write
 #: spread over several tasks, while large inputs still get partitions of the
-#: advisory size and skewed ones are split.  A join side is broadcast only when
-#: its size has been measured: planning-time estimates never trigger a
-#: broadcast, while AQE broadcasts a side whose materialised shuffle output is
-#: under 10 MB.
+#: advisory size and skewed ones are split.  A join side is broadcast when it is under 10 MB,
+#: by its file size or by its measured shuffle output.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
 }
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlake.models import PARTITION_COLUMNS
+from fleetlake.sinks.datasets import FORMAT_OPTIONS
 
 DEFAULT_DATABASE = "fleet"
 
@@ -63,7 +64,10 @@ def _create(spark: SparkSession, name: str, schema: T.StructType, fmt: str, part
             path: str) -> None:
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{parts} LOCATION '{path}'")
+    literal = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    options = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in FORMAT_OPTIONS.get(fmt, {}).items())
+    options = f" OPTIONS ({options})" if options else ""  # SQL must read the files as they were written
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{options}{parts} LOCATION '{path}'")
 
 
 def _describe(spark: SparkSession, name: str, key: str) -> str | None:

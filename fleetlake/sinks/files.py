@@ -25,6 +25,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, sorted; none if there is no folder."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def data_files(spark: SparkSession, root: str) -> list[str]:
     """Data files under ``root`` (recursively), skipping hidden and marker files."""
     fs, p = _fs(spark, root)

@@ -27,21 +27,20 @@ def is_blank(body: Column) -> Column:
 
 
 def is_json_document(body: Column) -> Column:
-    """True when the whole line is one complete JSON object or array.
+    """True when the whole line is one complete JSON value and nothing else.
 
-    ``from_json`` alone can return a partial record for a line cut short inside
-    a nested object, so completeness is checked with the token scanners, which
-    fail on any truncation.
+    ``from_json`` alone accepts a line cut short inside a nested object and text
+    after a complete one.  Set between the brackets of an array, with a zero after
+    it, a single complete value makes an array of exactly two elements.
     """
-    head = F.regexp_extract(body, r"^\s*(\S)", 1)
-    return (F.when(head == "{", F.json_object_keys(body).isNotNull())
-            .when(head == "[", F.json_array_length(body).isNotNull())
-            .otherwise(F.lit(False)))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def parse_envelopes(body: Column, schema: T.StructType) -> Column:
     """The envelopes on a line as ``array<schema>``, null when not valid JSON objects."""
-    return F.when(is_json_document(body), F.from_json(body, T.ArrayType(schema), JSON_OPTIONS))
+    parsed = F.from_json(body, T.ArrayType(schema), JSON_OPTIONS)
+    objects = F.when(~F.exists(parsed, lambda e: e.isNull()), parsed)  # [null] holds no object
+    return F.when(is_json_document(body), F.when(body.rlike(r"^\s*\["), objects).otherwise(parsed))
 
 
 def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

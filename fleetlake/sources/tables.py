@@ -14,6 +14,8 @@ files, for deployments where the raw zone is a folder of files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +40,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw-zone line (object_key, line_no, body), spread over at least the default parallelism."""
-    return spread(read_table(spark, folder, FEED_LINES).select("object_key", "line_no", "body"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` when its scan plans fewer partitions than the cluster has cores.
-
-    Parsing JSON is the dominant cost and runs in the scan's tasks; a file
-    stored as one large row group would otherwise be parsed by a single task.
-    Inputs already split into many partitions are left as they are, so large
-    inputs pay no extra shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Every raw-zone line (object_key, line_no, body)."""
+    return read_table(spark, folder, FEED_LINES).select("object_key", "line_no", "body")
 
 
 def table_models_df(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,17 +62,16 @@ def raw_zone_lines(spark: SparkSession, root: str, glob: str = "*.json") -> Data
     file is never split between tasks and line numbers are exact) and split into
     lines on the executors.  ``object_key`` is the path relative to ``root``.
     """
-    prefix = root.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(root))
     text = F.decode(F.col("content"), "UTF-8")
     # A final newline ends the last line; it does not start another one.
     lines = F.split(F.regexp_replace(text, r"\n$", ""), r"\r?\n", -1)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(path_of(root)), "")
     return (files.select(rel.alias("object_key"), F.posexplode(lines).alias("pos", "body"))
             .select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "body"))
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
+def path_of(root: str) -> str:
+    """The path of a folder without scheme and host, ending in a slash."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"

@@ -31,6 +31,7 @@ def test_export_round_trip(spark, folder, fmt):
     got = tables.export_table_formats(spark, folder, fmt)
     assert got.schema == VEHICLE_MODEL.output_schema()
     assert multiset(got) == want
+    assert multiset(spark.sql("SELECT * FROM fleet.vehicle_table")) == want
 
 
 def test_append_twice_doubles_rows(spark, folder):
