@@ -73,7 +73,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, run_words: int = 5, tr
     placed = (members.join(sizes, "group")
               .select("key", "doc_id", "group", F.expr("blocks + 1").alias("blocks"),
                       F.expr("pmod(xxhash64(key), blocks + 1)").alias("block")))
-    held = docs.join(placed, "doc_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    # Their number grows with the documents: sorted and merged at any size, never broadcast.
+    held = docs.join(placed.hint("merge"), "doc_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     linked = (held.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
               .applyInArrow(_verifier(run_words, threshold), "key binary, first binary, links long"))
     linked = materialise(linked, "links")
