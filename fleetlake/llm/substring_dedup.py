@@ -160,6 +160,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     if exact:
         smallest = np.empty(len(keys), np.int64)
         smallest[order] = np.repeat(np.minimum.reduceat(owners[order], first), groups)
+        several_at &= shared | (owners > smallest)  # else the block's only holder is the first of all
     out, at = [], 0
     for r, n in zip(rows, sizes):
         pick = np.flatnonzero(several_at[at:at + n]) + at
