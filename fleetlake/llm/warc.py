@@ -161,7 +161,7 @@ def parse(data: bytes) -> dict | None:
             "payload_bytes": int(length[1]) if revisit and length else len(payload), "payload": None if revisit else payload}
 
 
-def read_archives(files: DataFrame, payloads: bool = True, part_bytes: int = 4 << 20) -> DataFrame:
+def read_archives(files: DataFrame, payloads: bool = True, part_bytes: int = 32 << 20) -> DataFrame:
     """Every record of the archives in ``files`` (file, size), each as a row of ``RECORD_SCHEMA``.
 
     Digest and size are those of the payload as read; ``payloads=False`` leaves the payload
@@ -195,7 +195,9 @@ def read_archives(files: DataFrame, payloads: bool = True, part_bytes: int = 4 <
                 yield pa.RecordBatch.from_pylist(rows, schema=fields)
 
     parts = files.select("file", "size", F.explode(F.expr(f"sequence(0L, (size - 1) div {part_bytes})")).alias("part"))
-    parts = parts.filter("size > 0").repartition("file", "part")
+    parts = parts.filter("size > 0")
+    # A row stands for many bytes, so each part is a task of its own instead of being merged by size.
+    parts = parts.repartition(max(parts.count(), 1), "file", "part")
     places = materialise(parts.mapInArrow(scan, "file string, part long, start long, next long, leaves long, "
                                                 f"record struct<{RECORD_SCHEMA.replace(' ', ':').replace(',:', ',')}>"), "places")
 
