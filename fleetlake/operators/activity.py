@@ -144,11 +144,6 @@ def partition_collision_report(tagged: DataFrame) -> DataFrame:
     return g.filter(F.col("months") > 1)
 
 
-def partition_counts(tagged: DataFrame) -> DataFrame:
-    """Rows per (table, day, minute) partition."""
-    return tagged.groupBy("table_name", "day", "minute").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def org_id_variants(tagged: DataFrame) -> DataFrame:
     """Organization ids that differ only in case or surrounding white space.
 
@@ -164,23 +159,25 @@ def org_id_variants(tagged: DataFrame) -> DataFrame:
             .select("normalized", "variant", "rows"))
 
 
+def _organization_runs(rows: DataFrame, *keys: str) -> DataFrame:
+    """Merge neighbouring rows (by ``at``, then organization) of one organization within each group of ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("at", "organization_id")
+    opens = F.when(F.lag("organization_id").over(w).eqNullSafe(F.col("organization_id")), 0).otherwise(1)
+    runs = rows.withColumn("opens", opens).withColumn("run", F.sum("opens").over(w))
+    return runs.groupBy(*keys, "organization_id", "run").agg(F.min("at").alias("at"), F.sum("rows").alias("rows")).drop("run")
+
+
 def vehicle_org_history(vehicles: DataFrame) -> DataFrame:
     """Dated history of each vehicle's organization (a type-2 dimension).
 
     A version is a maximal run of a vehicle's rows, ordered by ``at`` then
-    organization, with the same organization.  Runs are found with the
-    gaps-and-islands method: the difference of two row numbers is constant
-    within a run.  Rows are first collapsed to one per (vehicle, at,
-    organization) so the sort only sees distinct change points.
+    organization, with the same organization.  Runs are found per vehicle and day
+    and then joined up over the days, so a busy vehicle spreads over many tasks and
+    its whole history is only sorted as one row per daily run.
     """
-    v = vehicles.filter(has_vehicle_id())
-    points = v.groupBy("data_id", "at", "organization_id").agg(F.count(F.lit(1)).alias("n"))
-    w_all = Window.partitionBy("data_id").orderBy("at", "organization_id")
-    w_org = Window.partitionBy("data_id", "organization_id").orderBy("at", "organization_id")
-    islands = points.withColumn("island", F.row_number().over(w_all) - F.row_number().over(w_org))
-    versions = (islands.groupBy("data_id", "organization_id", "island")
-                .agg(F.min("at").alias("valid_from"), F.sum("n").alias("rows")))
-    w_next = Window.partitionBy("data_id").orderBy("valid_from", "organization_id")
-    return versions.select("data_id", "organization_id", "valid_from",
-                           F.lead("valid_from").over(w_next).alias("valid_to"),
-                           F.col("rows").cast("bigint").alias("rows"))
+    points = (vehicles.filter(has_vehicle_id()).groupBy("data_id", "at", "organization_id")
+              .agg(F.count(F.lit(1)).alias("rows")).withColumn("day", event_date()))
+    versions = _organization_runs(_organization_runs(points, "data_id", "day"), "data_id")
+    w_next = Window.partitionBy("data_id").orderBy("at", "organization_id")
+    return versions.select("data_id", "organization_id", F.col("at").alias("valid_from"),
+                           F.lead("at").over(w_next).alias("valid_to"), "rows")

@@ -1,27 +1,27 @@
 """Operating periods: current state, overlaps, coverage and updates inside periods.
 
-Interval joins are done on time buckets: each period is exploded into the UTC
-hours (or, for merged coverage, days) it covers and joined on equal
-(organization, bucket) keys, then the exact interval test is applied.
-Candidate pairs are limited to those sharing a bucket of one organization, not
-every pair of the organization, and the key spreads a busy organization over
-its hours.  A pair that shares several buckets is kept only in the bucket its
-overlap starts, so nothing is counted twice.
+Times are matched with the periods that hold them through the calendar units both
+share (``fleetlake.operators.intervals``), never by comparing all rows of an
+organization.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.activity import has_vehicle_id
+from fleetlake.operators.intervals import MOMENT, holds, interval_buckets, point_buckets
+
 
-def _version_order() -> list[Column]:
-    """Total order of period versions: later at, later finish (nulls lowest), later start,
+def _version_order() -> Column:
+    """A key that is least for the newest version: later at, later finish (nulls lowest), later start,
     smaller organization, smaller event."""
-    return [F.col("at").desc_nulls_last(), F.col("operating_finish").desc_nulls_last(),
-            F.col("operation_start").desc_nulls_last(), F.col("organization_id").asc_nulls_last(),
-            F.col("event").asc_nulls_last()]
+    latest = [F.coalesce(-F.unix_micros(c), F.lit(2 ** 63 - 1)) for c in ("at", "operating_finish", "operation_start")]
+    smallest = [part for c in ("organization_id", "event") for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(*[part.alias(f"k{i}") for i, part in enumerate(latest + smallest)])
 
 
 def merge_current_periods(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -31,18 +31,16 @@ def merge_current_periods(current: DataFrame | None, updates: DataFrame) -> Data
     operating_finish, at, event, versions); ``updates`` holds period table rows.
     The newest version by the total version order wins whatever the arrival
     order, and ``versions`` adds up, so merging in any batches gives the same table.
+    Versions are combined before the shuffle, so a period sent very often costs one
+    row per task.
     """
-    rows = (updates.filter(has_vehicle_id())
-            .select("data_id", "organization_id", "operation_start", "operating_finish", "at", "event",
-                    F.lit(1).cast("bigint").alias("versions")))
+    fields = ["organization_id", "operation_start", "operating_finish", "at", "event"]
+    rows = updates.filter(has_vehicle_id()).select("data_id", *fields, F.lit(1).cast("bigint").alias("versions"))
     if current is not None:
         rows = rows.unionByName(current.select(*rows.columns))
-    w = Window.partitionBy("data_id").orderBy(*_version_order())
-    wc = Window.partitionBy("data_id")
-    ranked = rows.select("*", F.row_number().over(w).alias("rn"), F.sum("versions").over(wc).alias("total"))
-    return (ranked.filter(F.col("rn") == 1)
-            .select("data_id", "organization_id", "operation_start", "operating_finish", "at", "event",
-                    F.col("total").cast("bigint").alias("versions")))
+    newest = F.min_by(F.struct(*fields), _version_order()).alias("newest")
+    return (rows.groupBy("data_id").agg(newest, F.sum("versions").alias("versions"))
+            .select("data_id", "newest.*", "versions"))
 
 
 def current_operating_periods(periods: DataFrame) -> DataFrame:
@@ -63,30 +61,26 @@ def covered_days(start: Column, finish: Column) -> Column:
     return F.sequence(F.to_date(start), last)
 
 
-def covered_hours(start: Column, finish: Column) -> Column:
-    """Starts of the UTC hours that the half-open interval [start, finish) touches."""
-    last = F.date_trunc("hour", finish - F.expr("INTERVAL 1 MICROSECOND"))
-    return F.sequence(F.date_trunc("hour", start), last, F.expr("INTERVAL 1 HOUR"))
-
-
 def overlapping_operating_periods(current: DataFrame) -> DataFrame:
     """Pairs of current periods of one organization whose windows overlap.
 
-    Periods are joined on (organization, hour) buckets they cover; a pair is
-    kept only in the hour its overlap starts, so it is reported once.
+    Two windows overlap when the later start lies in the other window, so each
+    start is matched with the periods that hold it and every pair is found once
+    (twice for equal starts, of which one is kept).
     """
     iv = valid_intervals(current).select("organization_id", "data_id", "operation_start", "operating_finish")
-    hours = iv.select("*", F.explode(covered_hours(F.col("operation_start"), F.col("operating_finish"))).alias("h"))
-    a, b = hours.alias("a"), hours.alias("b")
-    pairs = a.join(b, (F.col("a.organization_id") == F.col("b.organization_id")) & (F.col("a.h") == F.col("b.h"))
-                   & (F.col("a.data_id") < F.col("b.data_id"))
-                   & (F.col("a.operation_start") < F.col("b.operating_finish"))
-                   & (F.col("b.operation_start") < F.col("a.operating_finish")))
-    start = F.greatest("a.operation_start", "b.operation_start")
-    end = F.least("a.operating_finish", "b.operating_finish")
-    return (pairs.filter(F.date_trunc("hour", start) == F.col("a.h"))
-            .select(F.col("a.organization_id").alias("organization_id"), F.col("a.data_id").alias("first_id"),
-                    F.col("b.data_id").alias("second_id"), start.alias("overlap_start"), end.alias("overlap_end")))
+    later = iv.select("*", F.inline(point_buckets(F.col("operation_start")))).alias("l")
+    earlier = iv.select("*", F.inline(interval_buckets(F.col("operation_start"), F.col("operating_finish")))).alias("e")
+    start = F.col("l.operation_start")
+    same = [F.col(f"l.{c}") == F.col(f"e.{c}") for c in ("organization_id", "unit", "bucket")]
+    pairs = later.join(earlier, same).filter(
+        holds(F.col("l.unit"), start, F.col("e.operation_start"), F.col("e.operating_finish"))
+        & ((start > F.col("e.operation_start")) & (F.col("l.data_id") != F.col("e.data_id"))
+           | (start == F.col("e.operation_start")) & (F.col("l.data_id") > F.col("e.data_id"))))
+    return pairs.select(F.col("l.organization_id").alias("organization_id"),
+                        F.least("l.data_id", "e.data_id").alias("first_id"),
+                        F.greatest("l.data_id", "e.data_id").alias("second_id"), start.alias("overlap_start"),
+                        F.least("l.operating_finish", "e.operating_finish").alias("overlap_end"))
 
 
 def daily_islands(current: DataFrame) -> DataFrame:
@@ -120,47 +114,57 @@ def org_period_coverage(current: DataFrame) -> DataFrame:
     return hours.join(touching, ["organization_id", "d"]).filter(F.col("covered_hours") > 0)
 
 
-def updates_outside_periods(vehicles: DataFrame, current: DataFrame) -> DataFrame:
+def updates_outside_periods(vehicles: DataFrame, current: DataFrame,
+                            checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per organization and UTC date of the location time: updates inside vs outside its periods.
 
-    An update is inside when it falls in the organization's merged islands for
-    that day; the islands are disjoint, so each update matches at most one.
+    An update is inside when the latest finish among the periods started by then lies
+    after it.  That finish is carried along each (organization, hour) in time order;
+    what earlier hours hand over comes from one summary row per hour.
+    ``checkpoint`` is applied to the combined times, which are read twice.
     """
+    hour = F.date_trunc("hour", "t").alias("hour")
     ups = (vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull())
-           .select("organization_id", "location_at", F.to_date("location_at").alias("d")))
-    per_point = ups.groupBy("organization_id", "d", "location_at").agg(F.count(F.lit(1)).alias("n"))
-    islands = daily_islands(current)
-    hit = (per_point.join(islands, ["organization_id", "d"], "left")
-           .withColumn("inside", (F.col("island_start") <= F.col("location_at"))
-                       & (F.col("location_at") < F.col("island_end"))))
-    per_update = hit.groupBy("organization_id", "d", "location_at", "n").agg(
-        F.max(F.coalesce(F.col("inside"), F.lit(False)).cast("int")).alias("inside"))
-    return (per_update.groupBy("organization_id", F.col("d").alias("event_date"))
-            .agg(F.sum(F.when(F.col("inside") == 1, F.col("n")).otherwise(0)).cast("bigint").alias("inside"),
-                 F.sum(F.when(F.col("inside") == 0, F.col("n")).otherwise(0)).cast("bigint").alias("outside")))
+           .groupBy("organization_id", F.col("location_at").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+           .select("organization_id", "t", hour, "n", F.lit(None).cast("timestamp").alias("finish")))
+    starts = (valid_intervals(current).filter(F.col("organization_id").isNotNull())
+              .groupBy("organization_id", F.col("operation_start").alias("t"))
+              .agg(F.max("operating_finish").alias("finish"))
+              .select("organization_id", "t", hour, F.lit(0).cast("bigint").alias("n"), "finish"))
+    times = (checkpoint or (lambda df: df))(ups.unionByName(starts))
+    so_far = Window.partitionBy("organization_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    handed = (times.groupBy("organization_id", "hour").agg(F.max("finish").alias("finish"))
+              .select("organization_id", "hour", F.max("finish").over(so_far).alias("handed"))
+              .filter(F.col("handed").isNotNull()))
+    # The frame reaches to equal times, so a period that starts with an update holds it.
+    by_then = Window.partitionBy("organization_id", "hour").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    latest = times.withColumn("latest", F.max("finish").over(by_then)).join(handed, ["organization_id", "hour"], "left")
+    inside = F.coalesce(F.greatest("latest", "handed") > F.col("t"), F.lit(False))
+    return (latest.filter(F.col("n") > 0).groupBy("organization_id", F.to_date("t").alias("event_date"))
+            .agg(F.sum(F.when(inside, F.col("n")).otherwise(0)).alias("inside"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outside")))
 
 
 def updates_per_operating_period(vehicles: DataFrame, periods: DataFrame) -> DataFrame:
     """Per distinct period: updates of the same organization inside [start, finish), and their vehicles.
 
-    Periods are exploded into the UTC hours they cover and joined with the
-    updates of the same (organization, hour); each update falls in one hour, so
-    each (update, period) match is produced once and the candidates are the
-    updates of the hours a period touches, not all of its organization's.
+    Updates are counted per vehicle and calendar unit first.  A period adds up the
+    counts of the whole units inside it; single updates are compared with it only in
+    its first and last hour.
     """
-    iv = (valid_intervals(periods)
-          .select("organization_id", "data_id", "operation_start", "operating_finish").distinct())
-    hours = iv.select("*", F.explode(covered_hours(F.col("operation_start"), F.col("operating_finish"))).alias("h"))
+    keys = ["organization_id", "data_id", "operation_start", "operating_finish"]
+    iv = valid_intervals(periods).select(*keys).distinct()
+    units = iv.select("*", F.inline(interval_buckets(F.col("operation_start"), F.col("operating_finish"))))
     ups = (vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull())
            .select("organization_id", F.col("data_id").alias("vehicle_id"), "location_at",
-                   F.date_trunc("hour", "location_at").alias("h")))
-    matched = (hours.join(ups, ["organization_id", "h"])
-               .filter((F.col("operation_start") <= F.col("location_at"))
-                       & (F.col("location_at") < F.col("operating_finish"))))
-    keys = ["organization_id", "data_id", "operation_start", "operating_finish"]
+                   F.inline(point_buckets(F.col("location_at")))))
+    moment = F.when(F.col("unit") == MOMENT, F.col("location_at")).alias("t")
+    counted = ups.groupBy("organization_id", "vehicle_id", "unit", "bucket", moment).agg(F.count(F.lit(1)).alias("n"))
+    matched = (units.join(counted, ["organization_id", "unit", "bucket"])
+               .filter(holds(F.col("unit"), F.col("t"), F.col("operation_start"), F.col("operating_finish"))))
     # Two aggregation steps instead of count(DISTINCT): the first combines
     # matches map-side per (period, vehicle), the second counts per period.
-    per_vehicle = matched.groupBy(*keys, "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    per_vehicle = matched.groupBy(*keys, "vehicle_id").agg(F.sum("n").alias("n"))
     counts = per_vehicle.groupBy(*keys).agg(
         F.sum("n").alias("updates"), F.count(F.when(has_vehicle_id("vehicle_id"), F.lit(1))).alias("vehicles"))
     same = [F.col(f"iv.{k}").eqNullSafe(F.col(f"counts.{k}")) for k in keys]  # a period's id can be null

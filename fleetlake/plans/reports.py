@@ -253,7 +253,7 @@ def updates_outside_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Per organization and day, vehicle updates inside versus outside its current periods."""
     lines = feed_lines(spark, folder)
     cur = periods.current_operating_periods(operating_period_table(lines))
-    return periods.updates_outside_periods(vehicle_table(lines), cur)
+    return periods.updates_outside_periods(vehicle_table(lines), cur, _checkpointer(spark))
 
 
 def updates_per_operating_period(spark: SparkSession, folder: str) -> DataFrame:
