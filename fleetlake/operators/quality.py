@@ -6,7 +6,8 @@ lines through the same parse and routing rules as the transform.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,67 +104,22 @@ def unrouted_entity_values(envelopes: DataFrame, models_df: DataFrame) -> DataFr
 
 
 def envelope_variants(lines: DataFrame) -> DataFrame:
-    """Every envelope of the valid lines as a VARIANT, with its line identity.
+    """Every envelope of the valid lines as a VARIANT ``v``.
 
-    Validity follows the same parse as the transform; the variant is then used
-    to walk fields the models do not name.
+    Validity follows the same parse as the transform; the variant holds the fields
+    that no model names.  Of a key that an object repeats, the last value counts.
     """
     kinds = classify_lines(lines, T.StructType([T.StructField(DISCRIMINATOR, T.StringType())]))
-    valid = kinds.filter(F.col("envelopes").isNotNull())
-    v = valid.select("object_key", "line_no", F.parse_json("body").alias("v"))
-    is_array = F.schema_of_variant("v").startswith("ARRAY")
-    objects = v.filter(~is_array).select("object_key", "line_no", F.lit(0).alias("element"), "v")
-    arrays = v.filter(is_array)
-    spark = lines.sparkSession
-    view = f"fleetlake_arrays_{id(arrays)}"
-    arrays.createOrReplaceTempView(view)
-    elems = spark.sql(f"SELECT t.object_key, t.line_no, e.pos AS element, e.value AS v "
-                      f"FROM {view} t, LATERAL variant_explode(t.v) AS e")
-    return objects.unionByName(elems)
-
-
-def _kind(type_text):
-    t = type_text
-    return (F.when(t.startswith("OBJECT"), "object")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-            .when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), "number")
-            .when(t == "VOID", None)
-            .otherwise("string"))
-
-
-def field_values(envelopes: DataFrame) -> DataFrame:
-    """Every (envelope, dotted path, kind) of the envelopes' nested fields.
-
-    Objects are expanded one level per step with ``variant_explode``; the loop
-    ends when no object is left (the nesting depth of the data).  ``kind`` is
-    object, boolean, integer, number, string, or null for a JSON null.
-    """
-    spark = envelopes.sparkSession
-    frontier = envelopes.select("object_key", "line_no", "element", F.lit(None).cast("string").alias("prefix"), "v")
-    levels = []
-    while levels == [] or not frontier.isEmpty():
-        view = f"fleetlake_frontier_{id(frontier)}_{len(levels)}"
-        frontier.createOrReplaceTempView(view)
-        step = spark.sql(
-            f"SELECT t.object_key, t.line_no, t.element, "
-            f"CASE WHEN t.prefix IS NULL THEN e.key ELSE concat(t.prefix, '.', e.key) END AS path, "
-            f"e.value AS v, schema_of_variant(e.value) AS type_text "
-            f"FROM {view} t, LATERAL variant_explode(t.v) AS e")
-        step = step.withColumn("kind", _kind(F.col("type_text")))
-        levels.append(step.select("object_key", "line_no", "element", "path", "kind"))
-        frontier = step.filter(F.col("kind") == "object").select(
-            "object_key", "line_no", "element", F.col("path").alias("prefix"), "v")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    body = F.col("body")
+    array = F.when(body.rlike(r"^\s*\["), body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    return _entries(kinds.filter(F.col("envelopes").isNotNull()).select(F.parse_json(array).alias("v"))).select("v")
 
 
-def _only(*kinds):
-    """True when the path's set of kinds is non-empty and within ``kinds``."""
-    k = F.col("kinds")
-    return (F.size(k) > 0) & F.forall(k, lambda x: x.isin(*kinds))
+def _entries(rows: DataFrame) -> DataFrame:
+    """The fields or elements of each variant ``v`` as ``key`` and ``v``, beside the other columns."""
+    entries = rows.sparkSession.tvf.variant_explode(F.col("t.v").outer()).select("key", F.col("value").alias("v"))
+    others = [F.col(f"t.{c}") for c in rows.columns if c != "v"]
+    return rows.alias("t").lateralJoin(entries.alias("e")).select(*others, "e.key", "e.v")
 
 
 def infer_feed_schema(lines: DataFrame) -> DataFrame:
@@ -173,36 +129,60 @@ def infer_feed_schema(lines: DataFrame) -> DataFrame:
     bigint or double when all are of that kind (integers and fractions give
     double); string otherwise, also when all values are null.  A path under a
     non-struct parent is not listed.
+
+    The types are merged in one pass over the lines; what reaches the Spark driver is
+    the merged schema, as with Spark's own inference.
+    """
+    merged = envelope_variants(lines).agg(F.schema_of_variant_agg("v")).first()[0]
+    # The text names objects OBJECT<...>, which Spark's schema syntax calls STRUCT; quoted field names stay as they are.
+    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", merged)
+    found: dict[str, str] = {}
+    for path, kind in _field_types(T.StructType.fromDDL(f"envelope {ddl}")["envelope"].dataType):
+        known = found.setdefault(path, kind)
+        if known != kind:  # a dot in a field name can give two fields one path
+            found[path] = "double" if {known, kind} == {"bigint", "double"} else "string"
+    return lines.sparkSession.createDataFrame(list(found.items()), "path string, data_type string")
+
+
+def _field_types(schema: T.DataType, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for field in schema.fields if isinstance(schema, T.StructType) else ():
+        kind = field.dataType
+        whole = isinstance(kind, T.LongType) or isinstance(kind, T.DecimalType) and kind.scale == 0
+        yield prefix + field.name, (
+            "struct" if isinstance(kind, T.StructType) else "boolean" if isinstance(kind, T.BooleanType)
+            else "bigint" if whole else "double" if isinstance(kind, T.NumericType) else "string")
+        yield from _field_types(kind, f"{prefix}{field.name}.")
+
+
+def leaf_paths(envelopes: DataFrame, checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The dotted path of every value in the envelopes that is neither null nor an object.
+
+    Objects are opened one level per step until none is left.  ``checkpoint`` is applied
+    to the objects of each level, so the lines are parsed once.
     """
-    values = field_values(envelope_variants(lines))
-    kinds = values.groupBy("path").agg(F.collect_set("kind").alias("kinds"))
-    dtype = (F.when(_only("object"), "struct").when(_only("boolean"), "boolean")
-             .when(_only("integer"), "bigint").when(_only("integer", "number"), "double").otherwise("string"))
-    typed = kinds.select("path", dtype.alias("data_type"))
-    # A path is listed only when each ancestor path is a struct.
-    parts = F.split("path", r"\.")
-    ancestors = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
-                            lambda i: F.array_join(F.slice(parts, 1, i), "."))
-    with_anc = typed.select("path", "data_type",
-                            F.when(F.size(parts) > 1, ancestors).otherwise(F.array().cast("array<string>")).alias("anc"))
-    exploded = with_anc.select("path", F.explode_outer("anc").alias("ancestor"))
-    structs = typed.filter(F.col("data_type") == "struct").select(F.col("path").alias("ancestor"), F.lit(1).alias("ok"))
-    bad = (exploded.filter(F.col("ancestor").isNotNull()).join(structs, "ancestor", "left")
-           .filter(F.col("ok").isNull()).select("path").distinct())
-    return typed.join(bad, "path", "left_anti")
-
-
-def schema_drift_report(lines: DataFrame, model_paths: DataFrame) -> DataFrame:
+    cut = checkpoint or (lambda df: df)
+    objects, leaves = cut(envelopes.select(F.lit("").alias("prefix"), "v")), None
+    while not objects.isEmpty():
+        fields = _entries(objects).select(F.concat("prefix", "key").alias("path"), "v",
+                                          F.schema_of_variant("v").alias("kind"))
+        is_object = F.col("kind").startswith("OBJECT")
+        level = fields.filter(~is_object & (F.col("kind") != "VOID")).select("path")
+        leaves = level if leaves is None else leaves.unionByName(level)
+        objects = cut(fields.filter(is_object).select(F.concat("path", F.lit(".")).alias("prefix"), "v"))
+    return envelopes.sparkSession.createDataFrame([], "path string") if leaves is None else leaves
+
+
+def schema_drift_report(lines: DataFrame, model_paths: DataFrame,
+                        checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Leaf paths in the feed that no model reads, with how many envelopes carry them.
 
     A leaf is any non-null value that is not an object.  A path is read by a
     model when it equals a source path or is a prefix of one followed by a dot.
     ``model_paths`` has a ``source_path`` column (from ``table_models``).
     """
-    values = field_values(envelope_variants(lines))
-    leaves = values.filter(F.col("kind").isNotNull() & (F.col("kind") != "object"))
-    counts = leaves.groupBy("path").agg(F.count(F.lit(1)).alias("envelopes"))
-    src = model_paths.select("source_path").distinct()
-    read = counts.join(src, (F.col("path") == F.col("source_path"))
-                       | F.col("source_path").startswith(F.concat(F.col("path"), F.lit("."))), "left_semi")
+    counts = (leaf_paths(envelope_variants(lines), checkpoint)
+              .groupBy("path").agg(F.count(F.lit(1)).alias("envelopes")))
+    parts = F.split("source_path", r"\.")
+    read = model_paths.select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "."))).alias("path"))
     return counts.join(read, "path", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.models import model_problems
 from fleetlake.operators import quality
 from fleetlake.operators.feed import envelopes
-from fleetlake.session import fresh_workspace
+from fleetlake.session import checkpointer, fresh_workspace
 from fleetlake.sinks.datasets import write_partitioned
 from fleetlake.sources.tables import feed_lines, load_models, table_models_df
 
@@ -41,7 +41,7 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str, quarantine_root:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields arriving in the feed that no table model reads, with how often each appears."""
-    return quality.schema_drift_report(feed_lines(spark, folder), table_models_df(spark, folder))
+    return quality.schema_drift_report(feed_lines(spark, folder), table_models_df(spark, folder), checkpointer(spark))
 
 
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:

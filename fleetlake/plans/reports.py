@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import activity, periods, proximity, quantiles, readings, stops, tracks
 from fleetlake.operators.activity import has_vehicle_id
 from fleetlake.operators.feed import EXTRA_PAYLOAD_PATHS, both_tables, envelopes, operating_period_table, vehicle_table
-from fleetlake.session import shared_folder
+from fleetlake.session import checkpointer
 from fleetlake.sources.tables import feed_lines
 
 #: The week of the feed: fleet sizes are reported for each of these days.
@@ -34,11 +34,6 @@ def _periods(spark: SparkSession, folder: str) -> DataFrame:
     return operating_period_table(feed_lines(spark, folder))
 
 
-def _checkpointer(spark: SparkSession):
-    shared_folder(spark)
-    return lambda df: df.checkpoint(eager=True)
-
-
 def _track_points(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicated positions, materialised once in the shared folder.
 
@@ -46,7 +41,7 @@ def _track_points(spark: SparkSession, folder: str) -> DataFrame:
     chunk, one-row-per-chunk summaries); without the cut each branch would
     parse the raw lines again.
     """
-    return _checkpointer(spark)(tracks.positions(_vehicles(spark, folder)))
+    return checkpointer(spark)(tracks.positions(_vehicles(spark, folder)))
 
 
 def daily_fleet_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +136,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def dwell_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Where vehicles stood still: runs within 100 m lasting at least ten minutes."""
-    return stops.dwell_stops(_track_points(spark, folder), 0.1, 10.0, checkpoint=_checkpointer(spark))
+    return stops.dwell_stops(_track_points(spark, folder), 0.1, 10.0, checkpoint=checkpointer(spark))
 
 
 def geo_grid_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,14 +147,14 @@ def geo_grid_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 def co_location_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles chained within 50 m of each other in the same minute."""
     pts = tracks.positions(_vehicles(spark, folder), dedupe=False)
-    return proximity.co_location_groups(pts, 0.05, checkpoint=_checkpointer(spark))
+    return proximity.co_location_groups(pts, 0.05, checkpoint=checkpointer(spark))
 
 
 def hotspot_clusters(spark: SparkSession, folder: str, cell_degrees: float = 0.005,
                      min_reports: int = 20) -> DataFrame:
     """Hotspots per organization: connected grid cells where position reports concentrate."""
     pts = tracks.positions(_vehicles(spark, folder), dedupe=False, extra=("organization_id",))
-    return proximity.hotspot_clusters(pts, cell_degrees, min_reports, checkpoint=_checkpointer(spark))
+    return proximity.hotspot_clusters(pts, cell_degrees, min_reports, checkpoint=checkpointer(spark))
 
 
 def location_lags(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +169,7 @@ def location_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact 50th, 90th and 99th percentile of the location-fix lag per organization."""
     # The lags are read twice (bucket counts, then the values of the chosen
     # buckets), so they are materialised once instead of parsing the feed twice.
-    lags = _checkpointer(spark)(location_lags(spark, folder))
+    lags = checkpointer(spark)(location_lags(spark, folder))
     return quantiles.exact_quantiles(lags, ["organization_id"], "lag")
 
 
@@ -253,7 +248,7 @@ def updates_outside_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Per organization and day, vehicle updates inside versus outside its current periods."""
     lines = feed_lines(spark, folder)
     cur = periods.current_operating_periods(operating_period_table(lines))
-    return periods.updates_outside_periods(vehicle_table(lines), cur, _checkpointer(spark))
+    return periods.updates_outside_periods(vehicle_table(lines), cur, checkpointer(spark))
 
 
 def updates_per_operating_period(spark: SparkSession, folder: str) -> DataFrame:

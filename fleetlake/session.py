@@ -9,15 +9,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  UTC makes the partition keys and dates well
 #: defined.  AQE re-plans joins and coalesces or splits shuffle partitions at
 #: run time; the small minimum coalesced size keeps a small partitioned write
 #: spread over several tasks, while large inputs still get partitions of the
 #: advisory size and skewed ones are split.  A join side is broadcast when it is under 10 MB,
-#: by its file size or by its measured shuffle output.
+#: by its file size or by its measured shuffle output.  An object that repeats a key is
+#: still an object, and streaming state lives on disk, so it can outgrow memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +28,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -79,6 +84,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a DataFrame to the shared folder and cuts its lineage."""
+    shared_folder(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

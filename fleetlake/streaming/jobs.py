@@ -6,10 +6,10 @@ stops; rerun it (on a schedule) to pick up later files.  Each job has its own
 checkpoint, so after a stop it resumes where its last committed batch ended.
 
 Results that change as data arrives (counts per window, the latest position)
-are kept in an updatable table: every micro-batch writes a complete new state
-version named by its batch id, and readers take the newest complete version.
-A batch replayed after a failure finds its version already written and
-skips it, so nothing is counted twice.
+are kept as one small result per micro-batch, which readers combine.  Results of
+neighbouring batches are combined now and then, so their number stays low.  A batch
+replayed after a failure finds its result already written and skips it, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ def stream_load_tables(lines: DataFrame, zone: Zone, checkpoint_root: str,
     """
     queries = []
     for m in models:
-        rows = _model_rows(lines, m).select(*m.column_names, "day", "minute")
+        # One partition's rows of a batch go to a few tasks, so a batch adds a few files to it, not one per task.
+        part = F.pmod(F.xxhash64("at"), F.lit(4))
+        rows = _model_rows(lines, m).select(*m.column_names, "day", "minute").repartition("day", "minute", part)
         q = (rows.writeStream.format(zone.fmt).partitionBy("day", "minute")
              .option("checkpointLocation", f"{checkpoint_root}/{m.table_name}")
              .option("path", zone.path(m)).outputMode("append")
@@ -82,7 +84,7 @@ def stream_dedupe_events(lines: DataFrame, out_path: str, checkpoint: str,
     """Pass vehicle rows on, dropping re-delivered copies however far apart they arrive.
 
     The streaming de-duplication keeps every distinct row seen in its state
-    store (use the RocksDB state store provider for large state); emitted rows
+    store, which lies on disk; emitted rows
     are appended to a Parquet folder through a file sink, so a restart neither
     drops nor re-emits rows.
     """
@@ -97,41 +99,48 @@ def stream_dedupe_events(lines: DataFrame, out_path: str, checkpoint: str,
 # --- updatable result tables ---------------------------------------------------
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete state version under ``root``."""
-    if not files.exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(name)
-    return f"{root}/{max(done)}" if done else None
+#: Results of this many neighbouring batches are combined into one, as many of those again, and so on.
+FAN_IN = 16
 
 
-def read_state(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current state of an updatable table (empty with ``schema`` before the first batch)."""
-    path = latest_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def batch_results(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """The folders that together hold the result of each batch once, by their first and last batch."""
+    found = {}
+    for name in files.names(spark, root):
+        if files.exists(spark, f"{root}/{name}/_SUCCESS"):  # an attempt cut short is never read
+            first, last, _ = name.split("-")
+            found.setdefault((int(first), int(last)), f"{root}/{name}")
+    return {span: path for span, path in found.items()
+            if not any(other != span and other[0] <= span[0] and span[1] <= other[1] for other in found)}
 
 
-def upsert_batches(root: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``merge(state, batch)`` as version ``v=<batch_id>``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = f"v={batch_id:012d}"
-        current = latest_version(spark, root)
-        if current is not None and current.rsplit("/", 1)[-1].split("-")[0] >= version:
-            return
-        state = read_state(spark, root, schema)
-        # Each attempt writes its own folder; an attempt cut short has no _SUCCESS and is never read.
-        merge(state, batch).write.mode("errorifexists").parquet(f"{root}/{version}-{uuid.uuid4().hex[:8]}")
-    return handle
+def read_results(spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current contents of an updatable table (empty with ``schema`` before the first batch)."""
+    paths = list(batch_results(spark, root).values())
+    return combine(spark.read.schema(schema).parquet(*paths)) if paths else spark.createDataFrame([], schema)
+
+
+def add_batch(root: str, schema: str, combine: Callable[[DataFrame], DataFrame], batch: DataFrame, batch_id: int) -> None:
+    """Write the combined rows of a batch, then combine its neighbours when their number is full.
+
+    ``combine`` maps rows of ``schema`` to fewer such rows and gives the same result
+    whether applied to all rows or to combined parts of them.
+    """
+    spark = batch.sparkSession
+
+    def write(rows: DataFrame, first: int) -> None:
+        combine(rows).write.parquet(f"{root}/{first:012d}-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    done = batch_results(spark, root)
+    if not any(first <= batch_id <= last for first, last in done):
+        write(batch, batch_id)
+    width = 1
+    while (batch_id + 1) % (width * FAN_IN) == 0:
+        width *= FAN_IN
+    first = batch_id + 1 - width
+    if width > 1 and not any(span[0] <= first and batch_id <= span[1] for span in done):
+        parts = [path for span, path in batch_results(spark, root).items() if first <= span[0]]
+        write(spark.read.schema(schema).parquet(*parts), first)
 
 
 WINDOW_COUNT_SCHEMA = "window_start timestamp, organization_id string, rows bigint"
@@ -140,15 +149,8 @@ POSITION_SCHEMA = ("data_id string, location_at timestamp, at timestamp, locatio
                    "location_lng double, organization_id string")
 
 
-def _merge_counts(state: DataFrame, batch: DataFrame) -> DataFrame:
-    add = batch.groupBy("window_start", "organization_id").agg(F.count(F.lit(1)).alias("rows"))
-    return (state.unionByName(add).groupBy("window_start", "organization_id")
-            .agg(F.sum("rows").cast("bigint").alias("rows")))
-
-
-def _merge_vehicles(state: DataFrame, batch: DataFrame) -> DataFrame:
-    add = batch.filter(has_vehicle_id()).select("window_start", "organization_id", "data_id")
-    return state.unionByName(add).distinct()
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "organization_id").agg(F.sum("rows").alias("rows"))
 
 
 def stream_fleet_counts_5min(lines: DataFrame, state_root: str, checkpoint: str,
@@ -156,35 +158,34 @@ def stream_fleet_counts_5min(lines: DataFrame, state_root: str, checkpoint: str,
     """Vehicle rows and distinct vehicles per organization in 5-minute event-time windows.
 
     No watermark: a late event is added to its own window whenever it arrives.
-    The state holds per-window counts and the distinct (window, organization,
-    vehicle) keys, merged batch by batch.
+    Each batch adds its counts per window and its distinct (window, organization,
+    vehicle) keys.
     """
     rows = _model_rows(lines, model)
-    windowed = rows.select(F.window("at", "5 minutes").start.alias("window_start"), "organization_id", "data_id")
+    windowed = rows.select(F.window("at", "5 minutes").start.alias("window_start"), "organization_id", "data_id",
+                           F.lit(1).cast("bigint").alias("rows"))
     counts, vehicles = f"{state_root}/counts", f"{state_root}/vehicles"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_batches(counts, WINDOW_COUNT_SCHEMA, _merge_counts)(batch, batch_id)
-        upsert_batches(vehicles, WINDOW_VEHICLE_SCHEMA, _merge_vehicles)(batch, batch_id)
+        add_batch(counts, WINDOW_COUNT_SCHEMA, _add_up, batch.drop("data_id"), batch_id)
+        add_batch(vehicles, WINDOW_VEHICLE_SCHEMA, DataFrame.distinct, batch.filter(has_vehicle_id()).drop("rows"), batch_id)
         batch.unpersist()
 
     q = (windowed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_available([q])
     spark = lines.sparkSession
-    c = read_state(spark, counts, WINDOW_COUNT_SCHEMA)
-    v = (read_state(spark, vehicles, WINDOW_VEHICLE_SCHEMA).groupBy("window_start", "organization_id")
-         .agg(F.count(F.lit(1)).alias("vehicles")))
-    return (c.join(v, ["window_start", "organization_id"], "left")
-            .select("window_start", "organization_id", "rows",
-                    F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles")))
-
-
-def _merge_positions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    cand = batch.filter((F.col("event") == "update") & F.col("location_at").isNotNull() & has_vehicle_id())
-    cand = cand.select("data_id", "location_at", "at", "location_lat", "location_lng", "organization_id")
-    return latest_position(state.unionByName(cand)).select(
+    c = read_results(spark, counts, WINDOW_COUNT_SCHEMA, _add_up)
+    v = (read_results(spark, vehicles, WINDOW_VEHICLE_SCHEMA, DataFrame.distinct)
+         .groupBy("window_start", "organization_id").agg(F.count(F.lit(1)).alias("vehicles")))
+    same = [c[k].eqNullSafe(v[k]) for k in ("window_start", "organization_id")]
+    return c.join(v, same, "left").select(c.window_start, c.organization_id, "rows",
+                                          F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles"))
+
+
+def _latest(positions: DataFrame) -> DataFrame:
+    return latest_position(positions).select(
         "data_id", "location_at", "at", "location_lat", "location_lng", "organization_id")
 
 
@@ -192,13 +193,17 @@ def stream_last_position(lines: DataFrame, state_root: str, checkpoint: str,
                          model: TableModel = SHIPPED_MODELS[0]) -> DataFrame:
     """Keep the latest position of every vehicle as events stream in.
 
-    The merge keeps, per vehicle, the greatest (location_at, at, lat, lng)
-    with the smallest organization on ties, so an older event arriving later
-    never replaces a newer position and any arrival order gives the same table.
+    Each batch adds the latest position of the vehicles it holds: the greatest
+    (location_at, at, lat, lng) with the smallest organization on ties, so an older
+    event arriving later never replaces a newer position and any arrival order gives
+    the same table.
     """
-    rows = _model_rows(lines, model)
-    q = (rows.writeStream.foreachBatch(upsert_batches(state_root, POSITION_SCHEMA, _merge_positions))
+    positions = (_model_rows(lines, model)
+                 .filter((F.col("event") == "update") & F.col("location_at").isNotNull() & has_vehicle_id())
+                 .select("data_id", "location_at", "at", "location_lat", "location_lng", "organization_id"))
+    q = (positions.writeStream
+         .foreachBatch(lambda batch, batch_id: add_batch(state_root, POSITION_SCHEMA, _latest, batch, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available([q])
-    state = read_state(lines.sparkSession, state_root, POSITION_SCHEMA)
+    state = read_results(lines.sparkSession, state_root, POSITION_SCHEMA, _latest)
     return state.select("data_id", "organization_id", "location_at", "location_lat", "location_lng", "at")

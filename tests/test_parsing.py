@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.casts import cast_date, cast_double, parse_timestamp
 from fleetlake.operators.graph import connected_components
-from fleetlake.operators.quality import infer_feed_schema
+from fleetlake.operators.quality import infer_feed_schema, schema_drift_report
 from fleetlake.sources.envelopes import classify_lines
 
 
@@ -38,6 +38,17 @@ def test_fields_at_any_depth(spark):
     assert max(r.path.count(".") for r in found) == 40
 
 
+def test_repeated_keys_and_mixed_fields(spark):
+    bodies = ['{"on":"a","m":1,"m":2,"OBJECT<":{"x y":1},"q":{"z":1},"e":[1],"u":null}', '[{"m":2.5,"q":"t","On":true},{}]']
+    lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "object_key string, line_no long, body string")
+    assert dict(map(tuple, infer_feed_schema(lines).collect())) == {
+        "on": "string", "On": "boolean", "m": "double", "OBJECT<": "struct", "OBJECT<.x y": "bigint", "q": "string",
+        "e": "string", "u": "string"}
+    read = spark.createDataFrame([("on",), ("q.z.deep",)], "source_path string")
+    assert dict(map(tuple, schema_drift_report(lines, read).collect())) == {"m": 2, "OBJECT<.x y": 1, "e": 1, "On": 1}
+    assert infer_feed_schema(lines.limit(0)).count() == schema_drift_report(lines.limit(0), read).count() == 0
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     found = connected_components(edges, checkpoint=lambda df: df.checkpoint()).collect()
