@@ -8,19 +8,21 @@ a job returns is what a SQL user of the catalog sees.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.models import (OPERATING_PERIOD_MODEL, SHIPPED_MODELS, VEHICLE_MODEL, ColumnSpec, TableModel,
+from fleetlake.models import (DISCRIMINATOR, OPERATING_PERIOD_MODEL, SHIPPED_MODELS, VEHICLE_MODEL, ColumnSpec, TableModel,
                               models_from_table, models_to_table, read_schema, require_valid, union_paths)
 from fleetlake.operators.transform import build_table, passthrough
 from fleetlake.plans.zone import Zone, load_pending, publish_committed, table_stats, written_stats
-from fleetlake.sinks.catalog import table_columns
+from fleetlake.session import configure
+from fleetlake.sinks.catalog import DEFAULT_DATABASE, table_columns
 from fleetlake.sinks.datasets import FORMATS, read_dataset, write_partitioned
 from fleetlake.sources.envelopes import explode_envelopes
-from fleetlake.sources.tables import feed_lines, read_table, table_models_df
+from fleetlake.sources.tables import feed_lines, json_lines, read_table, table_models_df
 
 #: Default day read by ``one_day_events``.
 DEFAULT_DAY = "2019-06-03"
@@ -42,21 +44,22 @@ DEPOT_MODEL = TableModel("depot", (
 BATTERY_COLUMN = ColumnSpec(9, "data.battery", "battery", "IntegerType")
 
 
-def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel]) -> dict:
+def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel],
+                 discriminator: str = DISCRIMINATOR) -> dict:
     """Parse ``lines`` once, append each model's rows to its dataset and register every table.
 
     With several models the routed envelopes are persisted so each model's
     write reuses one parse; rows of other entities are not kept.  Returns
     ``{model name: (model, rows written)}``.
     """
-    schema = read_schema(union_paths(models))
-    env = explode_envelopes(lines, schema).filter(F.col("on").isin(*[m.name for m in models]))
+    schema = read_schema(union_paths(models, [discriminator]))
+    env = explode_envelopes(lines, schema, keep=()).filter(F.col(discriminator).isin(*[m.name for m in models]))
     if len(models) > 1:
         env = env.persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     try:
         for m in models:
-            written[m.name] = (m, zone.append(m, build_table(env, m)))
+            written[m.name] = (m, zone.append(m, build_table(env, m, discriminator=discriminator)))
             zone.register(m)
     finally:
         if len(models) > 1:
@@ -76,6 +79,25 @@ def transform_raw_zone(spark: SparkSession, folder: str, zone: Zone | None = Non
     return written_stats(zone, build_tables(zone, feed_lines(spark, folder), models))
 
 
+def transform_json_folder(spark: SparkSession, input_folder: str, models: Sequence[TableModel], output_folder: str,
+                          discriminator: str = DISCRIMINATOR, fmt: str = "parquet",
+                          database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The transform job over a folder of JSON files, subfolders included.
+
+    Each line's envelopes go to the model whose name equals their ``discriminator``
+    field.  Every model's table is written to ``<output_folder>/<model>_table`` in
+    ``fmt``, partitioned by day and minute, and registered in ``database``.  Returns
+    the rows read back from all tables, with ``table_name``, the model's name; a column
+    that a model lacks is null.
+    """
+    require_valid(models_to_table(configure(spark), models))
+    zone = Zone(spark, output_folder.rstrip("/"), database, fmt)
+    build_tables(zone, json_lines(spark, input_folder), models, discriminator)
+    parts = [read_dataset(spark, zone.path(m), m.output_schema(), fmt).select(F.lit(m.name).alias("table_name"), "*")
+             for m in models]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _single_table(spark: SparkSession, folder: str, model: TableModel) -> DataFrame:
     zone = Zone.fresh(spark)
     build_tables(zone, feed_lines(spark, folder), [model])

@@ -45,7 +45,11 @@ envelopes AS (
   WHERE NOT blank AND json_kind = 'ARRAY' AND valid
 )"""
 
-VEHICLE_TABLE_SQL = f"""
+
+def vehicle_table_sql(discriminator: str = "on", names: tuple[str, ...] = ("vehicle",), empty_id: str = "' '") -> str:
+    """The vehicle columns of all envelopes whose ``discriminator`` is one of ``names``; ``empty_id`` replaces an empty id."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"""
 vehicle_cast AS (
   SELECT object_key, line_no,
          {ts_sql(text_sql('at'))} AS "at",
@@ -57,11 +61,11 @@ vehicle_cast AS (
          {text_sql('on')} AS "on",
          {text_sql('organization_id')} AS organization_id,
          {text_sql('data.battery')} AS battery_text
-  FROM envelopes WHERE {text_sql('on')} = 'vehicle'
+  FROM envelopes WHERE {text_sql(discriminator)} IN ({listed})
 ),
 vehicle_table_keyed AS (
   SELECT object_key, line_no, "at", event,
-         CASE WHEN data_id = '' THEN ' ' ELSE data_id END AS data_id,
+         CASE WHEN data_id = '' THEN {empty_id} ELSE data_id END AS data_id,
          location_at, location_lat, location_lng, "on", organization_id,
          CAST(dayofmonth("at") AS INTEGER) AS day, CAST(minute("at") AS INTEGER) AS minute, battery_text
   FROM vehicle_cast
@@ -72,6 +76,7 @@ vehicle_table AS (
   FROM vehicle_table_keyed
 )"""
 
+
 OPERATING_PERIOD_TABLE_SQL = f"""
 period_cast AS (
   SELECT object_key, line_no,
@@ -100,7 +105,7 @@ operating_period_table AS (
 
 def with_tables(select: str, *extra_ctes: str) -> str:
     """``select`` preceded by the envelope and table CTEs (and any ``extra_ctes``)."""
-    ctes = [ENVELOPES_SQL, VEHICLE_TABLE_SQL, OPERATING_PERIOD_TABLE_SQL, *extra_ctes]
+    ctes = [ENVELOPES_SQL, vehicle_table_sql(), OPERATING_PERIOD_TABLE_SQL, *extra_ctes]
     return "WITH " + ",".join(ctes) + "\n" + select
 
 

@@ -55,6 +55,12 @@ def load_models(spark: SparkSession, folder: str | None) -> list[TableModel]:
     return models_from_table(table_models_df(spark, folder))
 
 
+def json_lines(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+    """The ``body`` of every line of every file under ``root``; large files are split over tasks."""
+    return (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(root)
+            .withColumnRenamed("value", "body"))
+
+
 def raw_zone_lines(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """Every line of every file under ``root`` as (object_key, line_no, body).
 

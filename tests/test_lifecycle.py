@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.models import SHIPPED_MODELS, VEHICLE_MODEL
-from fleetlake.operators.feed import vehicle_table
+from fleetlake.operators.feed import model_table, vehicle_table
 from fleetlake.plans import checks, landing, loads, tables
 from fleetlake.plans.zone import Zone
 from fleetlake.sources.tables import feed_lines, raw_zone_lines, read_table
@@ -201,3 +201,16 @@ def test_passthrough_keeps_raw_text(spark, folder):
     got = Counter((r["at"], r["data"]["id"] if r["data"] else None) for r in rows.select("at", "data").collect())
     assert got == want
     assert rows.filter(F.col("on") != "vehicle").count() == 0
+
+
+def test_folder_of_json_files_gives_both_tables(spark, folder, tmp_path):
+    for key, lines in read_table(spark, folder, "feed_lines").toPandas().groupby("object_key"):
+        path = tmp_path / "raw" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines["body"]), encoding="utf-8")
+    found = tables.transform_json_folder(spark, f"{tmp_path}/raw", SHIPPED_MODELS, f"{tmp_path}/out", database="folder")
+    for model in SHIPPED_MODELS:
+        columns = [*model.column_names, "day", "minute"]
+        expected = multiset(model_table(feed_lines(spark, folder), model).select(columns))
+        assert multiset(found.filter(F.col("table_name") == model.name).select(columns)) == expected
+        assert multiset(spark.table(f"folder.{model.table_name}").select(columns)) == expected
