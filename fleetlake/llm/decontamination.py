@@ -3,13 +3,12 @@
 1. Every run of ``seed_words`` words of a test item is a seed.  One pass over the
    documents keeps the places where a seed occurs and the words around them, as one
    passage per cluster of seeds.
-2. Seeds are counted over all documents.  A seed is rare if it occurs in at most
-   ``rare_factor`` times as many documents as the median seed of its item.  Stock
-   phrases of an item therefore drop out, while an item that leaked into a third of
-   the corpus keeps its seeds.
-3. Passages and items that share a rare seed are aligned with Smith-Waterman over
-   words.  An item has leaked if the best local alignment reaches ``min_score`` of
-   the score of a full copy.
+2. Passages and items that share a seed are compared by the words they have in common,
+   which bound the score of any alignment from above.  Stock phrases of an item cost
+   little this way, and no copy is lost however many documents hold it.
+3. Where the bound allows ``min_score``, passage and item are aligned with
+   Smith-Waterman over words.  An item has leaked if the best local alignment reaches
+   ``min_score`` of the score of a full copy.
 
 Words are compared in lower case without punctuation.
 """
@@ -32,8 +31,8 @@ PASSAGE_SCHEMA = "doc_id long, start int, words array<long>, seeds array<long>"
 SCORE_SCHEMA = "doc_id long, item_id long, start int, end int, score double"
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, rare_factor: float = 8.0,
-               min_score: float = 0.5, block_items: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, min_score: float = 0.5,
+               block_items: int = 20_000) -> DataFrame:
     """The (document, test item) pairs in which the document holds the item or an edited copy of it.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``.
@@ -52,14 +51,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, rare_fact
     found = None
     for number in range(blocks):
         part = items.filter(F.pmod("block", F.lit(blocks)) == number)
-        leaks = _leaks_of_block(docs, part, seed_words, rare_factor, min_score)
+        leaks = _leaks_of_block(docs, part, seed_words, min_score)
         found = leaks if found is None else found.unionByName(leaks)
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "start", "end")
     return found.withColumn("place", F.row_number().over(best)).filter("place = 1").drop("place")
 
 
-def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, rare_factor: float,
-                    min_score: float) -> DataFrame:
+def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_score: float) -> DataFrame:
     spark = docs.sparkSession
     words = {}
     for number, item in enumerate(items.toLocalIterator()):
@@ -72,20 +70,10 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, rare_fac
     known = spark.sparkContext.broadcast(np.sort(np.fromiter(seeds, np.int64, len(seeds))))
     passages = materialise(docs.dropna().mapInArrow(_passages(known, seed_words, longest), PASSAGE_SCHEMA), "passages")
 
-    pairs = [(seed, number) for seed, numbers in seeds.items() for number in numbers]
-    pairs = spark.createDataFrame(pa.table({"seed": pa.array([p[0] for p in pairs], pa.int64()),
-                                            "item": pa.array([p[1] for p in pairs], pa.int64())}))
-    counts = (passages.select("doc_id", F.explode("seeds").alias("seed")).distinct()
-              .groupBy("seed").agg(F.count("*").alias("documents")))
-    counted = pairs.join(counts, "seed", "left").fillna(0, ["documents"])
-    usual = counted.groupBy("item").agg(F.percentile("documents", F.lit(0.5)).alias("usual"))
-    rare = (counted.join(usual, "item")
-            .filter(F.col("documents") <= F.lit(rare_factor) * F.greatest("usual", F.lit(1.0)))
-            .groupBy("seed").agg(F.collect_list("item").alias("items")))
     # At most one entry for each seed of the block, so both the list and its copy per task are bounded.
-    rare = spark.sparkContext.broadcast({r.seed: r["items"] for r in rare.toLocalIterator()})
+    holders = spark.sparkContext.broadcast({seed: sorted(numbers) for seed, numbers in seeds.items()})
     texts = spark.sparkContext.broadcast(words)
-    return passages.mapInArrow(_aligner(rare, texts, min_score), SCORE_SCHEMA)
+    return passages.mapInArrow(_aligner(holders, texts, min_score), SCORE_SCHEMA)
 
 
 def item_words(text: str) -> np.ndarray:
@@ -122,14 +110,17 @@ def _passages(known, seed_words: int, longest: int):
     return cut
 
 
-def _aligner(rare, texts, min_score: float):
+def _aligner(holders, texts, min_score: float):
     def align(batches):
         for batch in batches:
             out = {"doc_id": [], "item_id": [], "start": [], "end": [], "score": []}
             for doc_id, start, words, seeds in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "words", "seeds"))):
                 passage = np.array(words, np.int64).view(np.uint64)
-                for number in sorted({n for s in seeds for n in rare.value.get(s, ())}):
+                counted = np.unique(passage, return_counts=True)
+                for number in sorted({n for s in seeds for n in holders.value[s]}):
                     item_id, item = texts.value[number]
+                    if highest_score(passage, counted, item) < min_score:
+                        continue
                     score, first, end = local_alignment(passage, item)
                     if score >= min_score:
                         for name, value in zip(out, (doc_id, item_id, start + first, start + end, score)):
@@ -142,6 +133,22 @@ def _aligner(rare, texts, min_score: float):
     return align
 
 
+def highest_score(passage: np.ndarray, counted: tuple[np.ndarray, np.ndarray], item: np.ndarray, match: int = 2,
+                  miss: int = -1) -> float:
+    """A score that no local alignment of passage and item exceeds; ``counted`` has the passage's words and their counts.
+
+    Words match at most as often as both sides have them.  In the aligned range, each
+    passage word that the item lacks costs a mismatch or a gap.
+    """
+    words, counts = counted
+    own, times = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(words, own), len(words) - 1)
+    common = int(np.minimum(counts[place], times)[words[place] == own].sum())
+    total = np.cumsum(np.where(np.isin(passage, own), match, miss))
+    before = np.minimum.accumulate(np.concatenate(([0], total[:-1])))
+    return min(match * common, int((total - before).max())) / (match * len(item))
+
+
 def local_alignment(passage: np.ndarray, item: np.ndarray, match: int = 2, mismatch: int = -1,
                     gap: int = -1) -> tuple[float, int, int]:
     """Smith-Waterman over words: the best local score as a share of a full copy's, and its range in the passage.

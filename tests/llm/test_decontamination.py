@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from fleetlake.llm.decontamination import find_leaks, local_alignment
+from fleetlake.llm.decontamination import find_leaks, highest_score, local_alignment
 
 
 def plain_score(a, b):
@@ -22,6 +22,7 @@ def test_alignment_equals_plain_table():
         score, start, end = local_alignment(np.array(a, np.uint64), np.array(b, np.uint64))
         assert score == plain_score(a, b)
         assert plain_score(a[start:end], b) == score
+        assert highest_score(np.array(a), np.unique(a, return_counts=True), np.array(b)) >= score
 
 
 def test_copies_and_edited_copies_are_found(spark):
@@ -51,6 +52,14 @@ def test_copies_and_edited_copies_are_found(spark):
     assert len(found) >= 0.97 * len(leaks)
 
 
+def test_edited_copy_in_many_documents_is_found(spark):
+    item = [f"w{i}" for i in range(59)]
+    copy = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(item))
+    docs = spark.createDataFrame([(d, f"d{d} {copy} e{d}") for d in range(40)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
