@@ -34,11 +34,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``entries`` has pattern, category, listed and changed_at.  An entry holds until the next
     one for its pattern.  Of several entries for one pattern at one time, one that lists
-    it wins, with the first category in code-point order.  Entries with a null
-    pattern, time or state are ignored.
+    it wins, with the first category in code-point order.  Hosts are compared in lower
+    case, paths as they are.  Entries with a null pattern, time or state are ignored.
     """
-    clean = entries.select(F.lower(F.regexp_replace("pattern", "/+$", "")).alias("pattern"), "category", "listed",
-                           "changed_at").dropna(subset=["pattern", "listed", "changed_at"])
+    listed_as = F.regexp_replace("pattern", "/+$", "")
+    name = F.substring_index(listed_as, "/", 1)
+    pattern = F.concat(F.lower(name), F.substr(listed_as, F.length(name) + 1))
+    clean = (entries.select(pattern.alias("pattern"), "category", "listed", "changed_at")
+             .dropna(subset=["pattern", "listed", "changed_at"]))
     states = clean.groupBy("pattern", "changed_at").agg(F.max("listed").alias("listed"),
                                                         F.min(F.when(F.col("listed"), F.col("category"))).alias("category"))
     until = F.lead("changed_at").over(Window.partitionBy("pattern").orderBy("changed_at"))

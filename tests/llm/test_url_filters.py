@@ -49,6 +49,15 @@ def test_equals_plain_walk(spark):
         assert (r.blocked, r.pattern, r.category) == ((True, *want) if want else (False, None, None)), r
 
 
+def test_case_counts_in_paths_but_not_in_hosts(spark):
+    at = datetime(2024, 1, 1)
+    urls = ["http://a.com/Spam/x", "http://A.COM/Spam", "http://a.com/spam/x", "http://b.org/x"]
+    got = judge_captures(spark.createDataFrame([(u, at) for u in urls], "url string, fetched_at timestamp"),
+                         spark.createDataFrame([("A.com/Spam/", "spam", True, at), ("B.Org", "spam", True, at)],
+                                               "pattern string, category string, listed boolean, changed_at timestamp"))
+    assert {r.url: r.pattern for r in got.collect()} == dict(zip(urls, ["a.com/Spam", "a.com/Spam", None, "b.org"]))
+
+
 def test_empty_tables(spark):
     captures = spark.createDataFrame([(1, "http://a.com", datetime(2024, 1, 1))], "page_id long, url string, fetched_at timestamp")
     none = spark.createDataFrame([], "pattern string, category string, listed boolean, changed_at timestamp")
