@@ -30,21 +30,24 @@ def lookup_keys(url: Column, depth: int) -> Column:
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """The times in which each pattern is listed: pattern, category, since and until (excluded; null if still listed).
+    """When each pattern is listed in a category: pattern, category, since and until (excluded; null if still listed).
 
     ``entries`` has pattern, category, listed and changed_at.  An entry holds until the next
-    one for its pattern.  Of several entries for one pattern at one time, one that lists
-    it wins, with the first category in code-point order.  Hosts are compared in lower
-    case, paths as they are.  Entries with a null pattern, time or state are ignored.
+    one for its pattern and category; one that delists without a category ends the
+    pattern's listing in all of them.  Of several entries at one time, one that lists wins.
+    Hosts are compared in lower case, paths as they are.  Entries with a null pattern,
+    time or state are ignored.
     """
     listed_as = F.regexp_replace("pattern", "/+$", "")
     name = F.substring_index(listed_as, "/", 1)
     pattern = F.concat(F.lower(name), F.substr(listed_as, F.length(name) + 1))
     clean = (entries.select(pattern.alias("pattern"), "category", "listed", "changed_at")
              .dropna(subset=["pattern", "listed", "changed_at"]))
-    states = clean.groupBy("pattern", "changed_at").agg(F.max("listed").alias("listed"),
-                                                        F.min(F.when(F.col("listed"), F.col("category"))).alias("category"))
-    until = F.lead("changed_at").over(Window.partitionBy("pattern").orderBy("changed_at"))
+    known = F.concat(F.collect_set("category").over(Window.partitionBy("pattern")), F.array(F.lit(None)))
+    meant = F.when(F.col("category").isNull() & ~F.col("listed"), known).otherwise(F.array("category"))
+    states = (clean.withColumn("meant", meant).withColumn("category", F.explode("meant"))
+              .groupBy("pattern", "category", "changed_at").agg(F.max("listed").alias("listed")))
+    until = F.lead("changed_at").over(Window.partitionBy("pattern", "category").orderBy("changed_at"))
     return (states.withColumn("until", until).filter("listed")
             .select("pattern", "category", F.col("changed_at").alias("since"), "until"))
 
@@ -54,10 +57,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame, spread: int = 16) ->
 
     A pattern is a domain, which covers its subdomains, or a host with the first steps of a
     path.  A capture is blocked if any pattern that matches it was listed at its fetch time;
-    the longest such pattern is reported, the first in code-point order among equals.  A
-    null or unreadable address or a null time matches nothing.  ``spread`` copies of each
-    interval share the captures of a host, so that a host with a third of all captures is
-    spread over as many tasks.
+    the longest such pattern is reported with its category, the first in code-point order
+    among equals.  A null or unreadable address or a null time matches nothing.  ``spread``
+    copies of each interval share the captures of a host, so that a host with a third of
+    all captures is spread over as many tasks.
     """
     intervals = validity_intervals(entries)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
@@ -67,7 +70,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, spread: int = 16) ->
     copies = intervals.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
     active = (keys.join(copies, ["pattern", "salt"])
               .filter((F.col("since") <= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))))
-    best = F.min(F.struct((-F.length("pattern")).alias("n"), "pattern", "category")).alias("best")
+    best = F.min(F.struct((-F.length("pattern")).alias("n"), "pattern", F.col("category").isNull().alias("unnamed"),
+                          "category")).alias("best")
     found = active.groupBy("url", "fetched_at").agg(best)
     own = [F.col(f"c.`{c}`") for c in captures.columns if c not in ("blocked", "pattern", "category")]
     return (captures.alias("c").join(found.alias("f"), (F.col("c.url") == F.col("f.url")) &

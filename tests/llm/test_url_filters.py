@@ -18,11 +18,10 @@ def plain(url, at, entries):
     keys = {".".join(labels[i:]) for i in range(len(labels))} | {name + "/" + "/".join(steps[:i + 1]) for i in range(len(steps))}
     active = []
     for key in keys:
-        past = [(t, listed, category) for p, category, listed, t in entries if p == key and t is not None and t <= at]
-        if past:
-            last = [e for e in past if e[0] == max(past)[0] and e[1]]
-            if last:
-                active.append((-len(key), key, min(c for _, _, c in last)))
+        for kind in {category for p, category, _, _ in entries if p == key}:
+            past = [(t, listed) for p, category, listed, t in entries if (p, category) == (key, kind) and t <= at]
+            if past and max(past)[1]:
+                active.append((-len(key), key, kind))
     return min(active)[1:] if active else None
 
 
@@ -58,6 +57,15 @@ def test_case_counts_in_paths_but_not_in_hosts(spark):
     assert {r.url: r.pattern for r in got.collect()} == dict(zip(urls, ["a.com/Spam", "a.com/Spam", None, "b.org"]))
 
 
+def test_categories_are_listed_and_delisted_separately(spark):
+    day = lambda n: datetime(2024, 1, n)
+    entries = [("a.com", "spam", True, day(1)), ("a.com", "adult", True, day(1)), ("a.com", "adult", False, day(3)),
+               ("a.com", None, False, day(5))]
+    got = judge_captures(spark.createDataFrame([("http://a.com/", day(n)) for n in (2, 4, 6)], "url string, fetched_at timestamp"),
+                         spark.createDataFrame(entries, "pattern string, category string, listed boolean, changed_at timestamp"))
+    assert {r.fetched_at: r.category for r in got.collect()} == {day(2): "adult", day(4): "spam", day(6): None}
+
+
 def test_empty_tables(spark):
     captures = spark.createDataFrame([(1, "http://a.com", datetime(2024, 1, 1))], "page_id long, url string, fetched_at timestamp")
     none = spark.createDataFrame([], "pattern string, category string, listed boolean, changed_at timestamp")
