@@ -1,8 +1,8 @@
 """Finding benchmark test items inside training documents, edited copies included.
 
-1. Every run of ``seed_words`` words of a test item is a seed.  One pass over the
-   documents keeps the places where a seed occurs and the words around them, as one
-   passage per cluster of seeds.
+1. Every run of a few words of a test item is a seed, fewer words for shorter items, so
+   that edits leave some seed whole.  One pass over the documents keeps the places where
+   a seed occurs and the words around them, as one passage per cluster of seeds.
 2. Passages and items that share a seed are compared by the words they have in common,
    which bound the score of any alignment from above.  Stock phrases of an item cost
    little this way, and no copy is lost however many documents hold it.
@@ -10,11 +10,13 @@
    Smith-Waterman over words.  An item has leaked if the best local alignment reaches
    ``min_score`` of the score of a full copy.
 
-Words are compared in lower case without punctuation.
+Words are compared in lower case without punctuation.  In scripts written without
+spaces each character is a word.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -26,7 +28,10 @@ from pyspark.sql import functions as F
 from fleetlake.llm.storage import materialise
 from fleetlake.llm.words import hash_words, run_hashes
 
-WORD = re.compile(r"\w+")
+#: Thai and Lao, Burmese, Khmer, Japanese kana, Chinese characters.
+UNSPACED = ("\u0e01-\u0edf\u1000-\u109f\u1780-\u17d3\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 PASSAGE_SCHEMA = "doc_id long, start int, words array<long>, seeds array<long>"
 SCORE_SCHEMA = "doc_id long, item_id long, start int, end int, score double"
 
@@ -38,8 +43,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, min_score
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``.
     Returns doc_id, item_id, the aligned range of document words (start, end) and the
     score, the alignment's share of a full copy's score; one row per pair, its best
-    alignment.  Null texts and items of fewer than ``seed_words`` words match nothing;
-    rows without an id are left out.  Test items are a stated query set: they are read
+    alignment.  Seeds have at most ``seed_words`` words.  Null texts and texts without
+    words match nothing; rows without an id are left out.  Test items are a stated query set: they are read
     in blocks of ``block_items`` and each block is compared with all documents, so what
     a task holds of them is bounded.
     """
@@ -62,13 +67,18 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_scor
     words = {}
     for number, item in enumerate(items.toLocalIterator()):
         words[number] = (item.item_id, item_words(item.text))
-    seeds = defaultdict(set)
+    seeds, by_length, longest = defaultdict(set), defaultdict(set), defaultdict(int)
     for number, (_, hashes) in words.items():
-        for seed in run_hashes(hashes, seed_words).view(np.int64).tolist():
+        length = seed_length(len(hashes), seed_words)
+        longest[length] = max(longest[length], len(hashes))
+        for seed in run_hashes(hashes, length).view(np.int64).tolist():
             seeds[seed].add(number)
-    longest = max((len(h) for _, h in words.values()), default=0)
-    known = spark.sparkContext.broadcast(np.sort(np.fromiter(seeds, np.int64, len(seeds))))
-    passages = materialise(docs.dropna().mapInArrow(_passages(known, seed_words, longest), PASSAGE_SCHEMA), "passages")
+            by_length[length].add(seed)
+    # An alignment that reaches min_score has at most 2 * (1 - min_score) unmatched words for each word of the item.
+    known = spark.sparkContext.broadcast([(length, math.ceil(longest[length] * (3 - 2 * min_score)),
+                                           np.sort(np.fromiter(found, np.int64, len(found))))
+                                          for length, found in sorted(by_length.items())])
+    passages = materialise(docs.dropna().mapInArrow(_passages(known), PASSAGE_SCHEMA), "passages")
 
     # At most one entry for each seed of the block, so both the list and its copy per task are bounded.
     holders = spark.sparkContext.broadcast({seed: sorted(numbers) for seed, numbers in seeds.items()})
@@ -76,32 +86,39 @@ def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_scor
     return passages.mapInArrow(_aligner(holders, texts, min_score), SCORE_SCHEMA)
 
 
+def seed_length(words: int, most: int) -> int:
+    """Words in a seed of an item of so many words; of two words, both must stand together."""
+    if words < 5:
+        return min(most, 2 if words == 2 else 1)
+    return min(most, 2 if words < 20 else 3 if words < 30 else most)
+
+
 def item_words(text: str) -> np.ndarray:
     """Hashes of the lower-cased words of a text."""
     return hash_words([w.encode() for w in WORD.findall(text.lower())])
 
 
-def _passages(known, seed_words: int, longest: int):
-    """Cut out the words around each cluster of seeds; clusters lie more than an item's length apart."""
+def _passages(known):
+    """Cut out the words around each cluster of seeds; clusters lie further apart than an alignment reaches."""
 
     def cut(batches):
         for batch in batches:
             out = {"doc_id": [], "start": [], "words": [], "seeds": []}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 hashes = item_words(text)
-                runs = run_hashes(hashes, seed_words).view(np.int64)
-                seeds = known.value
-                if not len(runs) or not len(seeds):
-                    continue
-                hits = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)] == runs)
-                if not len(hits):
-                    continue
-                for cluster in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
-                    start = max(int(cluster[0]) - longest, 0)
-                    out["doc_id"].append(doc_id)
-                    out["start"].append(start)
-                    out["words"].append(hashes[start:cluster[-1] + seed_words + longest].view(np.int64))
-                    out["seeds"].append(np.unique(runs[cluster]))
+                for length, reach, seeds in known.value:
+                    runs = run_hashes(hashes, length).view(np.int64)
+                    if not len(runs):
+                        continue
+                    hits = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)] == runs)
+                    if not len(hits):
+                        continue
+                    for cluster in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
+                        start = max(int(cluster[0]) - reach, 0)
+                        out["doc_id"].append(doc_id)
+                        out["start"].append(start)
+                        out["words"].append(hashes[start:cluster[-1] + length + reach].view(np.int64))
+                        out["seeds"].append(np.unique(runs[cluster]))
             yield pa.record_batch({"doc_id": pa.array(out["doc_id"], pa.int64()),
                                    "start": pa.array(out["start"], pa.int32()),
                                    "words": pa.array(out["words"], pa.list_(pa.int64())),
@@ -112,14 +129,16 @@ def _passages(known, seed_words: int, longest: int):
 
 def _aligner(holders, texts, min_score: float):
     def align(batches):
+        counted = {number: np.unique(item, return_counts=True) for number, (_, item) in texts.value.items()}
         for batch in batches:
             out = {"doc_id": [], "item_id": [], "start": [], "end": [], "score": []}
-            for doc_id, start, words, seeds in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "words", "seeds"))):
-                passage = np.array(words, np.int64).view(np.uint64)
-                counted = np.unique(passage, return_counts=True)
+            words, ends = batch["words"].values.to_numpy().view(np.uint64), batch["words"].offsets.to_pylist()
+            places = zip(ends, ends[1:])
+            for doc_id, start, seeds, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "seeds")), places):
+                passage = words[slice(*place)]
                 for number in sorted({n for s in seeds for n in holders.value[s]}):
                     item_id, item = texts.value[number]
-                    if highest_score(passage, counted, item) < min_score:
+                    if highest_score(passage, counted[number]) < min_score:
                         continue
                     score, first, end = local_alignment(passage, item)
                     if score >= min_score:
@@ -133,20 +152,20 @@ def _aligner(holders, texts, min_score: float):
     return align
 
 
-def highest_score(passage: np.ndarray, counted: tuple[np.ndarray, np.ndarray], item: np.ndarray, match: int = 2,
-                  miss: int = -1) -> float:
-    """A score that no local alignment of passage and item exceeds; ``counted`` has the passage's words and their counts.
+def highest_score(passage: np.ndarray, item: tuple[np.ndarray, np.ndarray], match: int = 2, miss: int = -1) -> float:
+    """A score that no local alignment of passage and item exceeds; ``item`` has the item's sorted words and their counts.
 
     Words match at most as often as both sides have them.  In the aligned range, each
     passage word that the item lacks costs a mismatch or a gap.
     """
-    words, counts = counted
-    own, times = np.unique(item, return_counts=True)
-    place = np.minimum(np.searchsorted(words, own), len(words) - 1)
-    common = int(np.minimum(counts[place], times)[words[place] == own].sum())
-    total = np.cumsum(np.where(np.isin(passage, own), match, miss))
+    own, times = item
+    place = own.searchsorted(passage)
+    place[place == len(own)] = 0
+    shared = own[place] == passage
+    common = int(np.minimum(np.bincount(place[shared], minlength=len(own)), times).sum())
+    total = np.where(shared, match, miss).cumsum()
     before = np.minimum.accumulate(np.concatenate(([0], total[:-1])))
-    return min(match * common, int((total - before).max())) / (match * len(item))
+    return min(match * common, int((total - before).max())) / (match * int(times.sum()))
 
 
 def local_alignment(passage: np.ndarray, item: np.ndarray, match: int = 2, mismatch: int = -1,

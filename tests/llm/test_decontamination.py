@@ -22,7 +22,7 @@ def test_alignment_equals_plain_table():
         score, start, end = local_alignment(np.array(a, np.uint64), np.array(b, np.uint64))
         assert score == plain_score(a, b)
         assert plain_score(a[start:end], b) == score
-        assert highest_score(np.array(a), np.unique(a, return_counts=True), np.array(b)) >= score
+        assert highest_score(np.array(a), np.unique(b, return_counts=True)) >= score
 
 
 def test_copies_and_edited_copies_are_found(spark):
@@ -60,6 +60,16 @@ def test_edited_copy_in_many_documents_is_found(spark):
     assert sorted(r.doc_id for r in found) == list(range(40))
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "水的沸点是多少度"), (3, " ".join(f"w{i}" for i in range(15))), (4, "?!")]
+    edited = " ".join("other" if i % 4 == 3 else f"w{i}" for i in range(15))
+    docs = [(1, "First: who wrote Hamlet? Then more."), (2, "请问：水的沸点是几多度？谢谢"), (3, f"before {edited} after"),
+            (4, "Who else came?! 水")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
