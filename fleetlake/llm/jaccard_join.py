@@ -2,9 +2,9 @@
 
 1. Each document becomes a set of hashed word runs.  Documents with equal sets are one
    text from here on, however many copies there are.
-2. A forest of prefix trees over MinHash signatures proposes candidates: texts meet if
-   they share a prefix in any tree.  Prefixes start at full length and are shortened
-   until a pair exactly at the threshold is found with the target recall.
+2. Bands of MinHash values propose candidates: texts meet if all values of any band are
+   equal.  All bands have one length, the longest at which a pair exactly at the
+   threshold is found with the target recall.
 3. Texts that meet are gathered into candidate groups, and inside each group every pair
    is compared exactly.  Groups are split into blocks of bounded size, and each pair of
    blocks is one task's work, which returns counts and groups but no pairs.
