@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import language_id, quality_classifier
 from fleetlake.llm.decontamination import find_leaks
 from fleetlake.llm.jaccard_join import join_similar
+from fleetlake.llm.lm_scoring import score_documents
 from fleetlake.llm.quality_rules import judge_quality
 from fleetlake.llm.sampling import fold
 from fleetlake.llm.source_mixing import mix_sources
@@ -98,3 +99,9 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents to files and report each document's place and digest as read back."""
     return token_digests(table(spark, folder, "documents"), tokenizer_path())
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document, learned from documents outside the held-out fold."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_documents(table(spark, folder, "documents"), vocabulary, fold("doc_id", 7) == 2)
