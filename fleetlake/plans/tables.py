@@ -8,6 +8,7 @@ a job returns is what a SQL user of the catalog sees.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from fleetlake.models import (DISCRIMINATOR, OPERATING_PERIOD_MODEL, SHIPPED_MODELS, VEHICLE_MODEL, ColumnSpec, TableModel,
                               models_from_table, models_to_table, read_schema, require_valid, union_paths)
 from fleetlake.operators.transform import build_table, passthrough
-from fleetlake.plans.zone import Zone, load_pending, publish_committed, table_stats, written_stats
+from fleetlake.plans.zone import Zone, load_pending, table_stats, write_pairs, written_stats
 from fleetlake.session import configure
-from fleetlake.sinks.catalog import DEFAULT_DATABASE, table_columns
+from fleetlake.sinks.catalog import DEFAULT_DATABASE, register_table, table_columns
 from fleetlake.sinks.datasets import FORMATS, read_dataset, write_partitioned
 from fleetlake.sources.envelopes import explode_envelopes
 from fleetlake.sources.tables import feed_lines, json_lines, read_table, table_models_df
@@ -46,25 +47,32 @@ BATTERY_COLUMN = ColumnSpec(9, "data.battery", "battery", "IntegerType")
 
 def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel],
                  discriminator: str = DISCRIMINATOR) -> dict:
-    """Parse ``lines`` once, append each model's rows to its dataset and register every table.
+    """Parse ``lines`` once, append each model's rows to its table in one commit and register every table.
 
-    With several models the routed envelopes are persisted so each model's
-    write reuses one parse; rows of other entities are not kept.  Returns
-    ``{model name: (model, rows written)}``.
+    Returns ``{model name: (model, rows written)}``.
     """
+    snapshot = zone.snapshot()
+    name, written = snapshot.next_name(), {}
+    with routed_envelopes(lines, models, discriminator) as env:
+        for m in models:
+            state = snapshot.table(m.table_name)
+            written[m.name] = (m, zone.write(m, build_table(env, m, discriminator=discriminator), name, state))
+            state.parts[name] = []
+    zone.commit(snapshot, models)
+    return written
+
+
+@contextmanager
+def routed_envelopes(lines: DataFrame, models: Sequence[TableModel], discriminator: str = DISCRIMINATOR):
+    """The envelopes of any of the models, parsed once however many tables are built from them."""
     schema = read_schema(union_paths(models, [discriminator]))
     env = explode_envelopes(lines, schema, keep=()).filter(F.col(discriminator).isin(*[m.name for m in models]))
     if len(models) > 1:
         env = env.persist(StorageLevel.MEMORY_AND_DISK)
-    written = {}
     try:
-        for m in models:
-            written[m.name] = (m, zone.append(m, build_table(env, m, discriminator=discriminator)))
-            zone.register(m)
+        yield env
     finally:
-        if len(models) > 1:
-            env.unpersist()
-    return written
+        env.unpersist()
 
 
 def transform_raw_zone(spark: SparkSession, folder: str, zone: Zone | None = None) -> DataFrame:
@@ -91,10 +99,13 @@ def transform_json_folder(spark: SparkSession, input_folder: str, models: Sequen
     that a model lacks is null.
     """
     require_valid(models_to_table(configure(spark), models))
-    zone = Zone(spark, output_folder.rstrip("/"), database, fmt)
-    build_tables(zone, json_lines(spark, input_folder), models, discriminator)
-    parts = [read_dataset(spark, zone.path(m), m.output_schema(), fmt).select(F.lit(m.name).alias("table_name"), "*")
-             for m in models]
+    parts = []
+    with routed_envelopes(json_lines(spark, input_folder), models, discriminator) as env:
+        for m in models:
+            path = f"{output_folder.rstrip('/')}/{m.table_name}"
+            write_partitioned(build_table(env, m, discriminator=discriminator), path, fmt)
+            register_table(spark, m.table_name, path, m.output_schema(), fmt, database=database)
+            parts.append(read_dataset(spark, path, m.output_schema(), fmt).select(F.lit(m.name).alias("table_name"), "*"))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -140,12 +151,13 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Register every model's dataset with its declared schema; list the registered columns."""
     models_df = table_models_df(spark, folder)
     require_valid(models_df)
-    zone = Zone.fresh(spark)
-    out = None
-    for m in models_from_table(models_df):
-        zone.register(m)
-        cols = table_columns(spark, m.table_name, zone.database).select(
+    zone, models = Zone.fresh(spark), models_from_table(models_df)
+    zone.register(models)
+    snapshot, out = zone.snapshot(), None
+    for m in models:
+        cols = table_columns(spark, zone.dataset(m, snapshot.table(m.table_name)), zone.database).select(
             F.lit(m.name).alias("table_name"), "column_name", "data_type", "is_partition", "ordinal")
+        cols = cols.filter(F.col("column_name").isin(*m.output_schema().names))
         out = cols if out is None else out.unionByName(cols)
     return out.drop("ordinal")
 
@@ -156,7 +168,7 @@ def export_table_formats(spark: SparkSession, folder: str, fmt: str = "json") ->
         raise ValueError(f"format must be one of {FORMATS}")
     zone = Zone.fresh(spark, fmt=fmt)
     build_tables(zone, feed_lines(spark, folder), [VEHICLE_MODEL])
-    return read_dataset(spark, zone.path(VEHICLE_MODEL), VEHICLE_MODEL.output_schema(), fmt)
+    return zone.table(VEHICLE_MODEL)
 
 
 def passthrough_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,9 +193,8 @@ def evolve_model_columns(spark: SparkSession, folder: str, column: ColumnSpec =
     """Add a column to the vehicle model between loads.
 
     Files the load log records for the vehicle table are loaded with the old
-    model; the new column is then added to the catalog table (checked first:
-    changing the type of an existing column is refused), and the remaining files
-    are loaded with the new model.  Old data files are not rewritten; their rows
+    model and the remaining files with the new one, which adds the column to the
+    catalog table (checked first: changing the type of an existing column is refused).  Old data files are not rewritten; their rows
     read null in the new column.
     """
     zone = Zone.fresh(spark)
@@ -196,7 +207,6 @@ def evolve_model_columns(spark: SparkSession, folder: str, column: ColumnSpec =
     before = lines.join(loaded, "object_key", "left_semi")
     after = lines.join(loaded, "object_key", "left_anti")
     build_tables(zone, before, [old])
-    spark.sql(f"ALTER TABLE {zone.name(old)} ADD COLUMNS (`{column.column_name}` {column.spark_type})")
     build_tables(zone, after, [new])
     return zone.table(new).select(*new.column_names, "day", "minute")
 
@@ -215,57 +225,59 @@ def every_file_for(lines: DataFrame, models: Sequence[TableModel]) -> DataFrame:
     return lines.select("object_key").distinct().select("object_key", F.explode(names).alias("table_name"))
 
 
-def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite each table's partitions into few files and swap the catalog to the new copy.
+def compact_partitions(spark: SparkSession, folder: str, zone: Zone | None = None) -> DataFrame:
+    """Rewrite each table's partitions into few files, in one commit for all tables.
 
-    The tables are first loaded file by file (as daily loads leave them, with
-    many small files).  Compaction writes a complete new version of each table
-    and re-points the catalog table at it in one metadata operation, so readers
-    see either the old or the new version, never a partial rewrite; rows of
-    other months sharing a partition are carried over like any other row.
+    Readers see the old files or the new ones; rows of other months sharing a partition
+    are carried over like any other row.  Without ``zone``, the tables are first loaded day
+    by day into a new one, as daily loads leave them.  Returns rows and files per partition.
     """
-    zone = Zone.fresh(spark)
-    lines = feed_lines(spark, folder)
     models = list(SHIPPED_MODELS)
-    load_pending(zone, lines, models, every_file_for(lines, models))
-    out = None
-    version = zone.new_version()
-    for m in models:
-        # The rebalance on (day, minute) inside the write gives each partition
-        # one task, or a few when a partition is large.
-        write_partitioned(zone.table(m), zone.version_path(m, version))
-    zone.record(spark.createDataFrame([], "object_key string, table_name string"), version)
-    publish_committed(zone, models)
+    if zone is None:
+        zone, lines = Zone.fresh(spark), feed_lines(spark, folder)
+        days = [r[0] for r in lines.select(F.substring("object_key", 1, 10)).distinct().collect()]
+        for day in sorted(days):
+            of_day = lines.filter(F.substring("object_key", 1, 10) == day)
+            load_pending(zone, of_day, models, every_file_for(of_day, models))
+    compact(zone, models)
+    snapshot, out = zone.snapshot(), None
     for m in models:
-        stats = (zone.table(m).groupBy("day", "minute")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col("_metadata.file_path")).alias("files"))
+        rows = spark.sql(zone.query(m, snapshot, "day, minute, _metadata.file_path AS file"))
+        stats = (rows.groupBy("day", "minute").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files"))
                  .select(F.lit(m.table_name).alias("table_name"), "day", "minute", "rows", "files"))
         out = stats if out is None else out.unionByName(stats)
     return out
 
 
+def compact(zone: Zone, models: Sequence[TableModel]) -> None:
+    """Replace all parts of the tables by one each, which leaves out withdrawn and replaced rows."""
+    snapshot = zone.snapshot()
+    name, parts = snapshot.next_name(), {}
+    for m in models:
+        zone.write(m, zone.rows(m, snapshot), name, snapshot.table(m.table_name))
+        parts[m.table_name] = {name: []}
+    for table, part in parts.items():
+        snapshot.table(table).parts = part
+    if set(snapshot.tables) == set(parts):
+        snapshot.withdrawn = None  # nothing older than this commit is left to withdraw from
+    zone.commit(snapshot, models)
+
+
 def rebuild_tables(spark: SparkSession, folder: str, zone: Zone | None = None) -> DataFrame:
     """Rebuild every table from the whole raw zone and swap the new contents in at once.
 
-    The new version is written beside the old one.  Logging every file as loaded for
-    every table commits it; then the catalog is re-pointed, and later loads append to
-    the new version.
+    One commit replaces the contents of all tables and records every file as loaded.
     """
     models_df = table_models_df(spark, folder)
     require_valid(models_df)
     models = models_from_table(models_df)
     zone = zone or Zone.fresh(spark)
     lines = feed_lines(spark, folder)
-    publish_committed(zone, models)
-    version = zone.new_version()
-    schema = read_schema(union_paths(models))
-    env = explode_envelopes(lines, schema).filter(F.col("on").isin(*[m.name for m in models]))
-    env = env.persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot = zone.snapshot()
     for m in models:
-        zone.append(m, build_table(env, m), zone.version_path(m, version))
-    env.unpersist()
-    zone.record(every_file_for(lines, models), version)
-    publish_committed(zone, models)
+        snapshot.table(m.table_name).parts = {}
+    write_pairs(zone, lines, models, every_file_for(lines, models), snapshot.next_name(), snapshot)
+    zone.commit(snapshot, models)
     return table_stats(zone, models)
 
 

@@ -1,8 +1,13 @@
-"""Registering datasets as catalog tables and keeping their partitions visible."""
+"""Datasets as catalog tables that are always there.
+
+What users query is a view, such as ``fleet.vehicle_table``.  Below it, each dataset folder
+has a table of its own that keeps the schema, format and partitions.  Replacing a view is
+one step in the catalog, so a reader finds the old contents or the new ones, never none.
+"""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,106 +19,65 @@ from fleetlake.sinks.datasets import FORMAT_OPTIONS
 DEFAULT_DATABASE = "fleet"
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(database: str, table: str) -> str:
-    return f"{_quote(database)}.{_quote(table)}"
+    return f"{quote(database)}.{quote(table)}"
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-
-
-def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
-                   fmt: str = "parquet", partition_by: Sequence[str] = PARTITION_COLUMNS,
-                   database: str = DEFAULT_DATABASE) -> str:
-    """Register ``database.table`` over the dataset at ``path``, or swap it to a new dataset.
-
-    The table is created from the declared schema, so an empty dataset is still
-    a typed, queryable, partitioned table, and the partitions on disk are
-    recovered so SQL sees them.  When the table already points at ``path`` with
-    the same format and schema, only new partitions are added.  Otherwise the
-    new version is registered under a staging name with all its partitions, the
-    old registration is dropped (its files are kept) and the staging name is
-    renamed: readers see the old version or the new one, never a mix of the
-    two.  Returns the qualified name.
-    """
-    ensure_database(spark, database)
-    name = qualified(database, table)
-    wanted_schema = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        same = (_location(spark, name) == _as_uri(spark, path).rstrip("/")
-                and _provider(spark, name) == fmt.lower()
-                and _schema_of(spark, database, table) == wanted_schema)
-        if same:
-            refresh_partitions(spark, table, database)
-            return name
-    staging = f"{table}__{uuid.uuid4().hex[:8]}"
-    _create(spark, qualified(database, staging), schema, fmt, partition_by, path)
-    refresh_partitions(spark, staging, database)
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {name}")
-    spark.sql(f"REFRESH TABLE {name}")
-    return name
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
 
 
-def _create(spark: SparkSession, name: str, schema: T.StructType, fmt: str, partition_by: Sequence[str],
-            path: str) -> None:
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    literal = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def register_dataset(spark: SparkSession, table: str, path: str, schema: T.StructType, fmt: str = "parquet",
+                     partition_by: Sequence[str] = PARTITION_COLUMNS, database: str = DEFAULT_DATABASE) -> str:
+    """The name of the catalog table over the dataset at ``path``, made if it does not exist.
+
+    It has the declared schema, so an empty dataset is typed and can be queried.  Columns
+    that a later schema adds are added; rows written before read null there.
+    """
+    ensure_database(spark, database)
+    key = hashlib.md5(f"{path.rstrip('/')} {fmt}".encode()).hexdigest()[:10]
+    name = f"{table}_{key}"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        known = set(spark.table(f"{database}.{name}").columns)
+        added = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema if f.name not in known)
+        if added:
+            spark.sql(f"ALTER TABLE {qualified(database, name)} ADD COLUMNS ({added})")
+        return name
+    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(quote(p) for p in partition_by)})" if partition_by else ""
     options = ", ".join(f"{literal(k)} = {literal(v)}" for k, v in FORMAT_OPTIONS.get(fmt, {}).items())
     options = f" OPTIONS ({options})" if options else ""  # SQL must read the files as they were written
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{options}{parts} LOCATION '{path}'")
-
-
-def _describe(spark: SparkSession, name: str, key: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(f"col_name = '{key}'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
-def _location(spark: SparkSession, name: str) -> str:
-    return (_describe(spark, name, "Location") or "").rstrip("/")
-
-
-def _provider(spark: SparkSession, name: str) -> str:
-    return (_describe(spark, name, "Provider") or "").lower()
-
-
-def _schema_of(spark: SparkSession, database: str, table: str) -> list[tuple[str, str]]:
-    return [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{table}")]
-
-
-def _as_uri(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toUri())
+    spark.sql(f"CREATE TABLE {qualified(database, name)} ({cols}) USING {fmt}{options}{parts} LOCATION {literal(path)}")
+    return name
 
 
-def refresh_partitions(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> None:
-    """Make partitions added since the last run visible and drop cached file listings."""
-    name = qualified(database, table)
-    if _is_partitioned(spark, database, table):
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {name}")
+def point_view(spark: SparkSession, table: str, query: str, database: str = DEFAULT_DATABASE) -> None:
+    """Let ``table`` show what ``query`` selects, from one moment to the next."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} AS {query}")
 
 
-def _is_partitioned(spark: SparkSession, database: str, table: str) -> bool:
-    return any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}"))
+def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType, fmt: str = "parquet",
+                   partition_by: Sequence[str] = PARTITION_COLUMNS, database: str = DEFAULT_DATABASE) -> str:
+    """Let SQL users read the dataset at ``path`` as ``database.table``, with all partitions it has now."""
+    name = register_dataset(spark, table, path, schema, fmt, partition_by, database)
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):  # a stream's folder lists its own
+        spark.sql(f"ALTER TABLE {qualified(database, name)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified(database, name)}")
+    point_view(spark, table, f"SELECT {', '.join(quote(f.name) for f in schema)} FROM {qualified(database, name)}", database)
+    return qualified(database, table)
 
 
 def table_columns(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Columns of a registered table: column_name, data_type, is_partition, in table order."""
+    """Columns of a registered dataset: column_name, data_type, is_partition, in table order."""
     cols = spark.catalog.listColumns(f"{database}.{table}")
     rows = [(c.name, c.dataType, bool(c.isPartition), i) for i, c in enumerate(cols)]
     schema = "column_name string, data_type string, is_partition boolean, ordinal int"
     return spark.createDataFrame(rows, schema)
-
-
-def partition_listing(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Partitions of a registered table as the catalog sees them."""
-    return spark.sql(f"SHOW PARTITIONS {qualified(database, table)}")

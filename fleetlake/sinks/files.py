@@ -1,7 +1,6 @@
-"""File operations on the cluster file system (HDFS, object stores, local).
+"""Listing folders on the cluster file system (HDFS, object stores, local).
 
-They act on metadata only (listing, renaming, making folders) through the
-Hadoop FileSystem API from the Spark driver; bytes are never read here.
+Only names are read, through the Hadoop FileSystem API from the Spark driver.
 """
 
 from __future__ import annotations
@@ -31,40 +30,13 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def data_files(spark: SparkSession, root: str) -> list[str]:
-    """Data files under ``root`` (recursively), skipping hidden and marker files."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        rel = str(st.getPath().toUri().getPath())
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        if any(part.startswith(("_", ".")) for part in rel[len(str(p.toUri().getPath())):].split("/") if part):
-            continue
-        out.append(str(st.getPath()))
-    return out
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """True if any file or folder has a path like ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
 
 
-def move_tree(spark: SparkSession, src_root: str, dst_root: str) -> int:
-    """Move every data file under ``src_root`` to the same relative place under ``dst_root``.
-
-    Files already moved are skipped, so a repeated call after a stop finishes
-    the move without duplicating anything.  Returns the number of files moved.
-    """
-    jvm = spark.sparkContext._jvm
-    fs, src = _fs(spark, src_root)
-    src_prefix = str(fs.makeQualified(src).toUri().getPath()).rstrip("/")
-    moved = 0
-    for f in data_files(spark, src_root):
-        fp = jvm.org.apache.hadoop.fs.Path(f)
-        rel = str(fp.toUri().getPath())[len(src_prefix) + 1:]
-        target = jvm.org.apache.hadoop.fs.Path(dst_root.rstrip("/") + "/" + rel)
-        fs.mkdirs(target.getParent())
-        if fs.rename(fp, target):
-            moved += 1
-    return moved
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[list[str]]:
+    """The ``column=value`` steps of each partition folder ``depth`` levels below ``path``."""
+    fs, p = _fs(spark, "/".join([path, *["*=*"] * depth]))
+    return [str(s.getPath().toUri().getPath()).split("/")[-depth:] for s in fs.globStatus(p) or []]

@@ -14,8 +14,11 @@ files, for deployments where the raw zone is a folder of files.
 
 from __future__ import annotations
 
+import io
 import re
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,26 @@ def raw_zone_lines(spark: SparkSession, root: str, glob: str = "*.json") -> Data
             .select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "body"))
 
 
+def file_lines(keys: DataFrame, root: str) -> DataFrame:
+    """The lines of the files ``keys`` (object_key) under ``root``, like ``raw_zone_lines``; no other file is read."""
+
+    def read(batches):
+        from pyarrow import fs
+        system, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for key in batch["object_key"]:
+                with system.open_input_stream(f"{base}/{key}") as stream, io.TextIOWrapper(
+                        stream, encoding="utf-8", errors="replace", newline="\n") as text:
+                    lines = enumerate(text, 1)
+                    while some := list(islice(lines, 10_000)):
+                        numbers, bodies = zip(*some)
+                        yield pd.DataFrame({"object_key": key, "line_no": numbers,
+                                            "body": [b.removesuffix("\n").removesuffix("\r") for b in bodies]})
+
+    spread = keys.select("object_key").distinct().repartition(keys.sparkSession.sparkContext.defaultParallelism * 4, "object_key")
+    return spread.mapInPandas(read, "object_key string, line_no bigint, body string")
+
+
 def path_of(root: str) -> str:
     """The path of a folder without scheme and host, ending in a slash."""
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"

@@ -26,6 +26,7 @@ from fleetlake.operators.tracks import latest_position
 from fleetlake.operators.transform import build_table
 from fleetlake.plans.zone import Zone
 from fleetlake.sinks import files
+from fleetlake.sinks.catalog import register_table
 from fleetlake.sources.envelopes import explode_envelopes
 
 
@@ -62,15 +63,16 @@ def stream_load_tables(lines: DataFrame, zone: Zone, checkpoint_root: str,
         rows = _model_rows(lines, m).select(*m.column_names, "day", "minute").repartition("day", "minute", part)
         q = (rows.writeStream.format(zone.fmt).partitionBy("day", "minute")
              .option("checkpointLocation", f"{checkpoint_root}/{m.table_name}")
-             .option("path", zone.path(m)).outputMode("append")
+             .option("path", f"{zone.root}/{m.table_name}").outputMode("append")
              .trigger(availableNow=True).start())
         queries.append(q)
     run_available(queries)
     spark = lines.sparkSession
     parts = []
     for m in models:
-        zone.register(m)
-        t = spark.read.schema(m.output_schema()).format(zone.fmt).load(zone.path(m))
+        path = f"{zone.root}/{m.table_name}"
+        register_table(spark, m.table_name, path, m.output_schema(), zone.fmt, database=zone.database)
+        t = spark.read.schema(m.output_schema()).format(zone.fmt).load(path)
         parts.append(t.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("day", "minute").alias("partitions"))
                      .select(F.lit(m.name).alias("table_name"), "rows", "partitions"))
     out = parts[0]
