@@ -1,96 +1,158 @@
 """Finding benchmark test items inside training documents, edited copies included.
 
-1. Every run of a few words of a test item is a seed, fewer words for shorter items, so
-   that edits leave some seed whole.  One pass over the documents keeps the places where
-   a seed occurs and the words around them, as one passage per cluster of seeds.
-2. Passages and items that share a seed are compared by the words they have in common,
-   which bound the score of any alignment from above.  Stock phrases of an item cost
-   little this way, and no copy is lost however many documents hold it.
-3. Where the bound allows ``min_score``, passage and item are aligned with
-   Smith-Waterman over words.  An item has leaked if the best local alignment reaches
-   ``min_score`` of the score of a full copy.
-
-Words are compared in lower case without punctuation.  In scripts written without
-spaces each character is a word.
+1. Seeds are pairs of neighbouring words of a test item; in a document, one other word may
+   stand between the two.  However a copy is edited, if its alignment reaches ``min_score``
+   then about a third of the item's pairs survive (see ``surviving_pairs``).  So an item needs
+   only its rarest pairs as seeds, as many as leave ``SEED_HITS`` of them in any such copy.
+2. Documents are searched for places where an item has that many seeds close together.
+3. There, passage and item are compared by the words they have in common, which bound the
+   score from above, and where the bound allows it aligned with Smith-Waterman over words.
+
+No copy is lost, however regular its edits and however many documents hold it.  Words are
+compared in lower case without punctuation.  In scripts written without spaces each
+character is a word.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import materialise
-from fleetlake.llm.words import hash_words, run_hashes
+from fleetlake.llm.words import FIRST_BASE, hash_words, mix
 
 #: Thai and Lao, Burmese, Khmer, Japanese kana, Chinese characters.
 UNSPACED = ("\u0e01-\u0edf\u1000-\u109f\u1780-\u17d3\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
             "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
-PASSAGE_SCHEMA = "doc_id long, start int, words array<long>, seeds array<long>"
 SCORE_SCHEMA = "doc_id long, item_id long, start int, end int, score double"
+#: Seeds that must stand close together before a passage is looked at.
+SEED_HITS = 3
+#: Items with fewer words identify nothing: any text may say "yes" or "New York".
+FEWEST_WORDS = 3
+#: An edited copy must agree with its item in at least so many words, and with a shorter item in all of them.
+AGREEING_WORDS = 6
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, seed_words: int = 4, min_score: float = 0.5,
-               block_items: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5, block_bytes: int = 8 << 20) -> DataFrame:
     """The (document, test item) pairs in which the document holds the item or an edited copy of it.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``.
     Returns doc_id, item_id, the aligned range of document words (start, end) and the
     score, the alignment's share of a full copy's score; one row per pair, its best
-    alignment.  Seeds have at most ``seed_words`` words.  Null texts and texts without
-    words match nothing; rows without an id are left out.  Test items are a stated query set: they are read
-    in blocks of ``block_items`` and each block is compared with all documents, so what
-    a task holds of them is bounded.
+    alignment.  A score of ``min_score`` (0.5 or more) is needed, and more for items of under
+    ``AGREEING_WORDS / min_score`` words.  Null texts match nothing, nor do items too short
+    to identify a copy (see ``unsearchable_items``); rows without an id are left out.  Test
+    items are a stated query set: they are read in blocks of about ``block_bytes`` of text and
+    each block is compared with all documents, so what a task holds of them is bounded.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if min_score < 0.5:
+        raise ValueError("copies that score below 0.5 may keep no pair of words")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     items = (items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
              .dropna().distinct())
     items = materialise(items.withColumn("block", F.xxhash64("item_id", "text")), "items")
-    blocks = items.count() // block_items + 1
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     found = None
     for number in range(blocks):
-        part = items.filter(F.pmod("block", F.lit(blocks)) == number)
-        leaks = _leaks_of_block(docs, part, seed_words, min_score)
+        texts = items.filter(F.pmod("block", F.lit(blocks)) == number).toLocalIterator()
+        index = docs.sparkSession.sparkContext.broadcast(SeedIndex([(i.item_id, item_words(i.text)) for i in texts], min_score))
+        leaks = docs.mapInArrow(_searcher(index), SCORE_SCHEMA)
         found = leaks if found is None else found.unionByName(leaks)
-    best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "start", "end")
-    return found.withColumn("place", F.row_number().over(best)).filter("place = 1").drop("place")
-
-
-def _leaks_of_block(docs: DataFrame, items: DataFrame, seed_words: int, min_score: float) -> DataFrame:
-    spark = docs.sparkSession
-    words = {}
-    for number, item in enumerate(items.toLocalIterator()):
-        words[number] = (item.item_id, item_words(item.text))
-    seeds, by_length, longest = defaultdict(set), defaultdict(set), defaultdict(int)
-    for number, (_, hashes) in words.items():
-        length = seed_length(len(hashes), seed_words)
-        longest[length] = max(longest[length], len(hashes))
-        for seed in run_hashes(hashes, length).view(np.int64).tolist():
-            seeds[seed].add(number)
-            by_length[length].add(seed)
-    # An alignment that reaches min_score has at most 2 * (1 - min_score) unmatched words for each word of the item.
-    known = spark.sparkContext.broadcast([(length, math.ceil(longest[length] * (3 - 2 * min_score)),
-                                           np.sort(np.fromiter(found, np.int64, len(found))))
-                                          for length, found in sorted(by_length.items())])
-    passages = materialise(docs.dropna().mapInArrow(_passages(known), PASSAGE_SCHEMA), "passages")
-
-    # At most one entry for each seed of the block, so both the list and its copy per task are bounded.
-    holders = spark.sparkContext.broadcast({seed: sorted(numbers) for seed, numbers in seeds.items()})
-    texts = spark.sparkContext.broadcast(words)
-    return passages.mapInArrow(_aligner(holders, texts, min_score), SCORE_SCHEMA)
-
-
-def seed_length(words: int, most: int) -> int:
-    """Words in a seed of an item of so many words; of two words, both must stand together."""
-    if words < 5:
-        return min(most, 2 if words == 2 else 1)
-    return min(most, 2 if words < 20 else 3 if words < 30 else most)
+    best = F.max_by(F.struct("start", "end", "score"), F.struct("score", -F.col("start"), -F.col("end"))).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
+
+def unsearchable_items(items: DataFrame) -> DataFrame:
+    """The test items with too few words to tell a copy from ordinary text."""
+    words = F.regexp_count("text", F.lit(WORD.pattern))
+    return items.filter(F.coalesce(words, F.lit(0)) < FEWEST_WORDS)
+
+
+def required_score(words: int, min_score: float) -> float:
+    return max(min_score, min(1.0, AGREEING_WORDS / words))
+
+
+def surviving_pairs(words: int, score: float) -> int:
+    """How many neighbouring words of an item still stand next to each other, or one word apart, in a copy.
+
+    Between two matched words of the item, a lost pair costs the alignment a point and a word
+    of the item, or two points.  With a score of 0.5 or more, at least (words - 3) / 3 pairs
+    are therefore kept; a full copy keeps all.
+    """
+    return words - 1 if score == 1 else max(math.ceil((words - 3) / 3), 1)
+
+
+def pair_hashes(words: np.ndarray, apart: int = 1) -> np.ndarray:
+    """A hash for each word and the word ``apart`` places after it."""
+    return mix(words[:-apart] * FIRST_BASE + words[apart:])
+
+
+class SeedIndex:
+    """The seeds of a block of test items, and for each seed the items it belongs to."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], min_score: float):
+        self.items = [(i, words) for i, words in items if len(words) >= FEWEST_WORDS]
+        self.scores = [required_score(len(words), min_score) for _, words in self.items]
+        pairs = [np.unique(pair_hashes(words)).tolist() for _, words in self.items]
+        common = Counter(pair for found in pairs for pair in found)
+        seeds, owners, hits, reach = [], [], [], []
+        for number, (found, score) in enumerate(zip(pairs, self.scores)):
+            words = len(self.items[number][1])
+            kept = surviving_pairs(words, score)
+            # An item that repeats pairs has fewer different ones, so fewer may be left to find.
+            kept = max(kept - (words - 1 - len(found)), 1)
+            hits.append(min(kept, SEED_HITS))
+            reach.append(math.ceil(words * (3 - 2 * score)))  # words that an alignment with this score can cover
+            rarest = sorted(found, key=common.__getitem__)[:len(found) - kept + hits[-1]]
+            seeds += rarest
+            owners += [number] * len(rarest)
+        order = np.argsort(np.array(seeds, np.uint64), kind="stable")
+        self.seeds, self.first, self.count = np.unique(np.array(seeds, np.uint64)[order], return_index=True, return_counts=True)
+        self.owners = np.array(owners, np.int64)[order]
+        self.hits, self.reach = np.array(hits, np.int64), np.array(reach, np.int64)
+
+    def passages(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, first word, last word) wherever an item has enough seeds close together in ``words``.
+
+        ``ends`` tells where each document's words end; no passage spans two documents.
+        """
+        if not len(self.seeds) or len(words) < 3:
+            return []
+        places, items = [], []
+        for apart in (1, 2):
+            pairs = pair_hashes(words, apart)
+            at = np.minimum(np.searchsorted(self.seeds, pairs), len(self.seeds) - 1)
+            hit = np.flatnonzero(self.seeds[at] == pairs)
+            at = at[hit]
+            stop = np.cumsum(self.count[at])
+            entry = np.repeat(self.first[at] - stop + self.count[at], self.count[at]) + np.arange(stop[-1] if len(stop) else 0)
+            places.append(np.repeat(hit, self.count[at]))
+            items.append(self.owners[entry])
+        place, item = np.concatenate(places), np.concatenate(items)
+        doc = np.searchsorted(ends, place, side="right")
+        order = np.lexsort((place, doc, item))
+        place, item, doc = place[order], item[order], doc[order]
+        last = np.arange(len(place)) + self.hits[item] - 1
+        start = np.flatnonzero(last < len(place))
+        last = last[start]
+        near = (item[last] == item[start]) & (doc[last] == doc[start]) & (place[last] - place[start] <= self.reach[item[start]])
+        start, last = start[near], last[near]
+        if not len(start):
+            return []
+        # Places of one item that an alignment could connect are one passage.
+        new = np.ones(len(start), bool)
+        new[1:] = ((item[start[1:]] != item[start[:-1]]) | (doc[start[1:]] != doc[start[:-1]])
+                   | (place[start[1:]] - place[last[:-1]] > self.reach[item[start[1:]]]))
+        first = np.flatnonzero(new)
+        final = np.append(first[1:], len(start)) - 1
+        return list(zip(item[start[first]].tolist(), place[start[first]].tolist(), place[last[final]].tolist()))
 
 
 def item_words(text: str) -> np.ndarray:
@@ -98,58 +160,36 @@ def item_words(text: str) -> np.ndarray:
     return hash_words([w.encode() for w in WORD.findall(text.lower())])
 
 
-def _passages(known):
-    """Cut out the words around each cluster of seeds; clusters lie further apart than an alignment reaches."""
+def _searcher(index):
+    """Look through some documents at a time and align each promising passage with its item."""
 
-    def cut(batches):
-        for batch in batches:
-            out = {"doc_id": [], "start": [], "words": [], "seeds": []}
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                hashes = item_words(text)
-                for length, reach, seeds in known.value:
-                    runs = run_hashes(hashes, length).view(np.int64)
-                    if not len(runs):
-                        continue
-                    hits = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)] == runs)
-                    if not len(hits):
-                        continue
-                    for cluster in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-                        start = max(int(cluster[0]) - reach, 0)
-                        out["doc_id"].append(doc_id)
-                        out["start"].append(start)
-                        out["words"].append(hashes[start:cluster[-1] + length + reach].view(np.int64))
-                        out["seeds"].append(np.unique(runs[cluster]))
-            yield pa.record_batch({"doc_id": pa.array(out["doc_id"], pa.int64()),
-                                   "start": pa.array(out["start"], pa.int32()),
-                                   "words": pa.array(out["words"], pa.list_(pa.int64())),
-                                   "seeds": pa.array(out["seeds"], pa.list_(pa.int64()))})
-
-    return cut
-
-
-def _aligner(holders, texts, min_score: float):
-    def align(batches):
-        counted = {number: np.unique(item, return_counts=True) for number, (_, item) in texts.value.items()}
+    def search(batches):
+        seeds = index.value
+        counted = [np.unique(words, return_counts=True) for _, words in seeds.items]
         for batch in batches:
             out = {"doc_id": [], "item_id": [], "start": [], "end": [], "score": []}
-            words, ends = batch["words"].values.to_numpy().view(np.uint64), batch["words"].offsets.to_pylist()
-            places = zip(ends, ends[1:])
-            for doc_id, start, seeds, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "seeds")), places):
-                passage = words[slice(*place)]
-                for number in sorted({n for s in seeds for n in holders.value[s]}):
-                    item_id, item = texts.value[number]
-                    if highest_score(passage, counted[number]) < min_score:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                hashes = [item_words(text) for text in part["text"].to_pylist()]
+                ends = np.cumsum([len(h) for h in hashes])
+                words, ids = np.concatenate(hashes), part["doc_id"].to_pylist()
+                for number, first, last in seeds.passages(words, ends):
+                    doc = int(np.searchsorted(ends, first, side="right"))
+                    begin, reach = int(ends[doc]) - len(hashes[doc]), int(seeds.reach[number])
+                    start = max(first - reach, begin)
+                    passage = words[start:min(last + reach + 2, int(ends[doc]))]
+                    if highest_score(passage, counted[number]) < seeds.scores[number]:
                         continue
-                    score, first, end = local_alignment(passage, item)
-                    if score >= min_score:
-                        for name, value in zip(out, (doc_id, item_id, start + first, start + end, score)):
+                    item_id, item = seeds.items[number]
+                    score, a, b = local_alignment(passage, item)
+                    if score >= seeds.scores[number]:
+                        for name, value in zip(out, (ids[doc], item_id, start - begin + a, start - begin + b, score)):
                             out[name].append(value)
-            yield pa.record_batch({"doc_id": pa.array(out["doc_id"], pa.int64()),
-                                   "item_id": pa.array(out["item_id"], pa.int64()),
+            yield pa.record_batch({"doc_id": pa.array(out["doc_id"], pa.int64()), "item_id": pa.array(out["item_id"], pa.int64()),
                                    "start": pa.array(out["start"], pa.int32()), "end": pa.array(out["end"], pa.int32()),
                                    "score": pa.array(out["score"], pa.float64())})
 
-    return align
+    return search
 
 
 def highest_score(passage: np.ndarray, item: tuple[np.ndarray, np.ndarray], match: int = 2, miss: int = -1) -> float:
