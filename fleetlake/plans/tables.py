@@ -56,7 +56,8 @@ def build_tables(zone: Zone, lines: DataFrame, models: Sequence[TableModel],
     with routed_envelopes(lines, models, discriminator) as env:
         for m in models:
             state = snapshot.table(m.table_name)
-            written[m.name] = (m, zone.write(m, build_table(env, m, discriminator=discriminator), name, state))
+            zone.write(m, build_table(env, m, discriminator=discriminator), name, state)
+            written[m.name] = (m, zone.part(m, name, state).count())
             state.parts[name] = []
     zone.commit(snapshot, models)
     return written

@@ -69,15 +69,14 @@ class Zone:
         """The columns that users see, partition columns last."""
         return list(dict.fromkeys([*model.column_names, *PARTITION_COLUMNS, *state.partition_by]))
 
-    def write(self, model: TableModel, rows: DataFrame, name: str, state: TableState) -> int:
-        """Write ``rows`` as the new part ``name``, which nobody reads before a commit; returns their number."""
+    def write(self, model: TableModel, rows: DataFrame, name: str, state: TableState) -> None:
+        """Write ``rows`` as the new part ``name``, which nobody reads before a commit."""
         if DATE in state.partition_by:
             rows = rows.withColumn(DATE, F.to_date("at"))
         if SOURCE not in rows.columns:
             rows = rows.withColumn(SOURCE, F.lit(None).cast("string"))
         write_partitioned(rows.select(*self.stored(model, state).names, *state.partition_by),
                           f"{self.folder(model, state)}/load={name}", self.fmt, state.partition_by, "errorifexists")
-        return self.part(model, name, state).count()
 
     def part(self, model: TableModel, name: str, state: TableState) -> DataFrame:
         """The rows written as part ``name``, read from its files."""
@@ -243,9 +242,9 @@ def write_pairs(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pair
     for m in models:
         keys = entries.filter(F.col("table_name") == m.name).select(F.col("object_key").alias(SOURCE))
         state = snapshot.table(m.table_name)
-        if zone.write(m, build_table(env.join(keys, SOURCE, "left_semi"), m, keep=(SOURCE,)), name, state):
-            state.parts[name] = []
-            added = added.union(zone.part(m, name, state).groupBy(SOURCE).agg(F.lit(m.name), F.count("*")))
+        zone.write(m, build_table(env.join(keys, SOURCE, "left_semi"), m, keep=(SOURCE,)), name, state)
+        state.parts[name] = []
+        added = added.union(zone.part(m, name, state).groupBy(SOURCE).agg(F.lit(m.name), F.count("*")))
     env.unpersist()
     snapshot.log.append(name)
     added = added.withColumnRenamed(SOURCE, "object_key")
