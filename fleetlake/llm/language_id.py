@@ -26,7 +26,7 @@ UNKNOWN = "und"
 def gram_counts(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's character n-grams and how often each occurs; nothing if it has no letter."""
     letters = NOT_LETTERS.sub(" ", f" {text.lower()} ")
-    if letters == " ":
+    if not any(map(str.isalpha, letters)):  # signs such as one half are no letters either
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     pairs = codes[:-1] * np.uint64(0x110000) + codes[1:]

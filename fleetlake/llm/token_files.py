@@ -39,11 +39,11 @@ class WordEncoder:
     """Encodes texts exactly as the tokenizer does, but each distinct word only once.
 
     A byte-level tokenizer never joins what lies before a space with a word after it, so
-    texts are cut there and the ids of up to ``remembered`` pieces are kept.  Texts that
-    spell out one of the tokenizer's added tokens are encoded whole.
+    texts are cut there and the ids of pieces are kept, up to about ``remembered`` bytes of
+    memory.  Texts that spell out one of the tokenizer's added tokens are encoded whole.
     """
 
-    def __init__(self, definition: str, end_id: int, remembered: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int, remembered: int = 256 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
@@ -52,7 +52,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place = _Places()
+        self.place, self.held = _Places(), 0
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts = self.sizes = np.empty(0, np.int64)
         self.place[None]  # the end of a document
@@ -76,7 +76,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id after it, and each text's number of ids."""
-        if len(self.place) > self.remembered:
+        if self.held > self.remembered:
             self.forget()
         places, counts = [], []
         known = len(self.place)
@@ -90,6 +90,8 @@ class WordEncoder:
             places.append(np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces)))
             counts.append(len(pieces))
         new = self.place.since(known)
+        # A piece costs its text, its ids, its entries in the tables and the objects that hold them.
+        self.held += sum(250 + 6 * len(p if isinstance(p, str) else p[0]) for p in new if p)
         whole = [i for i, p in enumerate(new) if isinstance(p, tuple)]
         words = [i for i, p in enumerate(new) if not isinstance(p, tuple)]
         learnt: list = [None] * len(new)

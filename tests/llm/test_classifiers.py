@@ -16,11 +16,11 @@ def test_language_accuracy_on_held_out_documents(spark, data_dir):
 
 def test_language_of_odd_rows(spark):
     rows = [(i, "the cat and the dog " * 3 if i % 2 else "le chat et le chien " * 3, "en" if i % 2 else "fr", 0) for i in range(40)]
-    rows += [(50, None, "en", 0), (51, "", None, 0), (52, "12 34 _ ́!", "fr", 0), (53, "le " * 50000, None, 0)]
+    rows += [(50, None, "en", 0), (51, "", None, 0), (52, "12 34 _ ́!", "fr", 0), (53, "le " * 50000, None, 0), (54, "½ ² ①", "en", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, present int")
     found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(docs, language_id.train(docs)).collect()}
-    assert len(found) == 44 and all(0 <= s <= 1 for _, s in found.values())
-    assert [found[i][0] for i in (0, 1, 50, 51, 52, 53)] == ["fr", "en", "und", "und", "und", "fr"]
+    assert len(found) == 45 and all(0 <= s <= 1 for _, s in found.values())
+    assert [found[i][0] for i in (0, 1, 50, 51, 52, 53, 54)] == ["fr", "en", "und", "und", "und", "fr", "und"]
     none = docs.filter("false")
     assert language_id.identify(none, language_id.train(none)).count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(none)).collect()} == {"und"}
