@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.casts import cast_to, derive_day, derive_minute
+from fleetlake.functions.casts import cast_to, derive_day, derive_minute, parse_timestamp
 from fleetlake.models import DISCRIMINATOR, TableModel
 from fleetlake.sources.envelopes import envelope_path
 
@@ -88,17 +88,11 @@ def build_table(envelopes: DataFrame, model: TableModel, keep: Sequence[str] = (
 def passthrough(routed: DataFrame, model: TableModel, keep: Sequence[str] = ()) -> DataFrame:
     """A model with no columns: envelopes kept whole and nested, none dropped."""
     env_cols = [c for c in routed.columns if c not in ("object_key", "line_no", "element", *keep)]
-    ts = F.col(model.partition_source).try_cast("timestamp")
+    ts = parse_timestamp(F.col(model.partition_source))
     return routed.select(*[F.col(k) for k in keep], *[F.col(f"`{c}`") for c in env_cols],
                          *partition_keys(ts))
 
 
-def fan_out(envelopes: DataFrame, models: Sequence[TableModel],
-            keep: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """One table per model from the same envelopes, keyed by model name."""
-    return {m.name: build_table(envelopes, m, keep) for m in models}
-
-
 def rejected_rows(envelopes: DataFrame, model: TableModel, keep: Sequence[str] = ()) -> DataFrame:
     """Routed envelopes that the ``drop`` policies remove, with the failing columns.
 

@@ -17,6 +17,7 @@ from fleetlake.operators import activity, periods, proximity, quantiles, reading
 from fleetlake.operators.activity import has_vehicle_id
 from fleetlake.operators.feed import EXTRA_PAYLOAD_PATHS, both_tables, envelopes, operating_period_table, vehicle_table
 from fleetlake.session import checkpointer
+from fleetlake.sources.envelopes import quote_numbers
 from fleetlake.sources.tables import feed_lines
 
 #: The week of the feed: fleet sizes are reported for each of these days.
@@ -210,12 +211,12 @@ def approx_heavy_grid_cells(spark: SparkSession, folder: str, share: float = 0.0
 
 def battery_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Battery level of vehicle events as text and as a 32-bit integer."""
-    return readings.battery_readings(envelopes(feed_lines(spark, folder), extra=EXTRA_PAYLOAD_PATHS))
+    return readings.battery_readings(envelopes(quote_numbers(feed_lines(spark, folder)), extra=EXTRA_PAYLOAD_PATHS))
 
 
 def charging_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Charging flag of vehicle events as text and as boolean."""
-    return readings.charging_flags(envelopes(feed_lines(spark, folder), extra=EXTRA_PAYLOAD_PATHS))
+    return readings.charging_flags(envelopes(quote_numbers(feed_lines(spark, folder)), extra=EXTRA_PAYLOAD_PATHS))
 
 
 def license_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +226,7 @@ def license_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def battery_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle and day: lowest, highest and mean battery level."""
-    r = readings.battery_readings(envelopes(feed_lines(spark, folder), extra=EXTRA_PAYLOAD_PATHS))
+    r = readings.battery_readings(envelopes(quote_numbers(feed_lines(spark, folder)), extra=EXTRA_PAYLOAD_PATHS))
     return readings.battery_daily_summary(r)
 
 

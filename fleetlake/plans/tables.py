@@ -22,15 +22,16 @@ from fleetlake.plans.zone import Zone, load_pending, table_stats, write_pairs, w
 from fleetlake.session import configure
 from fleetlake.sinks.catalog import DEFAULT_DATABASE, register_table, table_columns
 from fleetlake.sinks.datasets import FORMATS, read_dataset, write_partitioned
-from fleetlake.sources.envelopes import explode_envelopes
+from fleetlake.sources.envelopes import explode_envelopes, quote_numbers
 from fleetlake.sources.tables import feed_lines, json_lines, read_table, table_models_df
 
 #: Default day read by ``one_day_events``.
 DEFAULT_DAY = "2019-06-03"
 
-#: Envelope paths kept by a passthrough model, in output order.
-PASSTHROUGH_PATHS = ("on", "event", "at", "organization_id", "data.id", "data.location.lat",
-                     "data.location.lng", "data.location.at", "data.start", "data.finish")
+#: All fields of the feed, in the order in which a passthrough model keeps them.
+PASSTHROUGH_PATHS = ("on", "event", "at", "organization_id", "data.id", "data.location.lat", "data.location.lng",
+                     "data.location.at", "data.battery", "data.charging", "data.licensed_on", "data.start", "data.finish",
+                     "meta.fw", "meta.gw", "extra", "note")
 
 #: The depot model added by ``add_entity_model``.
 DEPOT_MODEL = TableModel("depot", (
@@ -173,9 +174,12 @@ def export_table_formats(spark: SparkSession, folder: str, fmt: str = "json") ->
 
 
 def passthrough_model(spark: SparkSession, folder: str) -> DataFrame:
-    """A vehicle model with no casts and no null policies: routed envelopes kept whole, plus day and minute."""
+    """A vehicle model with no casts and no null policies: routed envelopes kept whole, plus day and minute.
+
+    Every leaf is the text that the line has, digits included.
+    """
     model = TableModel("vehicle", (), "at")
-    env = explode_envelopes(feed_lines(spark, folder), read_schema(PASSTHROUGH_PATHS))
+    env = explode_envelopes(quote_numbers(feed_lines(spark, folder)), read_schema(PASSTHROUGH_PATHS))
     routed = env.filter(F.col("on") == model.name).drop("object_key", "line_no", "element")
     return passthrough(routed, model)
 

@@ -36,6 +36,18 @@ def is_json_document(body: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
+#: From where the last match ended: strings and anything else up to a number, then the number.
+NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+
+
+def quote_numbers(lines: DataFrame) -> DataFrame:
+    """Lines whose JSON numbers are strings, so that they are read with the digits they have.
+
+    The JSON reader prints numbers anew (48.10 becomes 48.1).  Malformed lines stay malformed.
+    """
+    return lines.withColumn("body", F.regexp_replace("body", NUMBER, '$1"$2"'))
+
+
 def parse_envelopes(body: Column, schema: T.StructType) -> Column:
     """The envelopes on a line as ``array<schema>``, null when not valid JSON objects."""
     parsed = F.from_json(body, T.ArrayType(schema), JSON_OPTIONS)

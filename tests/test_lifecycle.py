@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.models import SHIPPED_MODELS, VEHICLE_MODEL
+from fleetlake.models import SHIPPED_MODELS, VEHICLE_MODEL, read_schema
 from fleetlake.operators.feed import model_table, vehicle_table
 from fleetlake.plans import checks, landing, loads, tables
 from fleetlake.plans.zone import Zone
+from fleetlake.sources.envelopes import explode_envelopes, quote_numbers
 from fleetlake.sources.tables import feed_lines, raw_zone_lines, read_table
 
 
@@ -191,16 +192,48 @@ def test_schema_drift_matches_a_python_walk(spark, folder):
     assert got == want and len(got) > 0
 
 
-def test_passthrough_keeps_raw_text(spark, folder):
+def literal(value):
+    """A JSON leaf as text; numbers were read as text already."""
+    return {True: "true", False: "false"}.get(value, value) if isinstance(value, bool) else value
+
+
+def _keep(value, shape):
+    """``value`` with the fields of ``shape`` only, null where it should be an object and is not."""
+    if not isinstance(shape, dict):
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":")) if isinstance(value, (dict, list)) else literal(value)
+    return tuple(_keep(value.get(k), s) for k, s in shape.items()) if isinstance(value, dict) else None
+
+
+def test_passthrough_keeps_every_field_and_digit(spark, folder):
+    place = dict.fromkeys(["lat", "lng", "at"])
+    shape = dict.fromkeys(["on", "event", "at", "organization_id"]) | {
+        "data": {"id": None, "location": place} | dict.fromkeys(["battery", "charging", "licensed_on", "start", "finish"]),
+        "meta": {"fw": None, "gw": None}, "extra": None, "note": None}
     rows = tables.passthrough_model(spark, folder)
-    assert rows.columns == ["on", "event", "at", "organization_id", "data", "day", "minute"]
-    bodies = [r.body for r in feed_lines(spark, folder).collect()]
-    want = Counter((e.get("at") if isinstance(e.get("at"), str) else None,
-                    (e.get("data") or {}).get("id") if isinstance(e.get("data"), dict) else None)
-                   for e in _envelopes(bodies) if e.get("on") == "vehicle")
-    got = Counter((r["at"], r["data"]["id"] if r["data"] else None) for r in rows.select("at", "data").collect())
-    assert got == want
-    assert rows.filter(F.col("on") != "vehicle").count() == 0
+    assert rows.columns == [*shape, "day", "minute"]
+    want = Counter()
+    for r in feed_lines(spark, folder).collect():
+        try:
+            value = json.loads(r.body, parse_float=str, parse_int=str)
+        except ValueError:
+            continue
+        events = value if isinstance(value, list) else [value]
+        if all(isinstance(e, dict) for e in events):
+            want.update(_keep(e, shape) for e in events if e.get("on") == "vehicle")
+    plain = lambda v: tuple(map(plain, v)) if isinstance(v, tuple) else v
+    assert Counter(plain(tuple(r)) for r in rows.drop("day", "minute").collect()) == want
+
+
+def test_numbers_keep_their_digits(spark):
+    # Made-up lines: digits in strings, escapes, long texts, and numbers that are not JSON.
+    note = r'\u00e9 \" 1.50 ' * 20_000
+    bodies = ['{"a": 48.10, "b": -1E+5, "c": "x 12", "d": [1.0, 2]}', '{"a": 01}', '{"a": 1.}', '{"a": "1', '{"a": 7.50, "n": "%s"}' % note,
+              "{" + ", ".join(f'"k{i}": {i}.0' for i in range(20_000)) + "}"]
+    rows = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "object_key string, line_no int, body string")
+    found = {r.line_no: r[1:] for r in explode_envelopes(quote_numbers(rows), read_schema(["a", "b", "c", "d", "k7"]), ("line_no",))
+             .drop("element").collect()}
+    assert found == {0: ("48.10", "-1E+5", "x 12", '["1.0","2"]', None), 4: ("7.50", None, None, None, None),
+                     5: (None, None, None, None, "7.0")}
 
 
 def test_folder_of_json_files_gives_both_tables(spark, folder, tmp_path):
