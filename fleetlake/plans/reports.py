@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import activity, periods, proximity, quantiles, readings, stops, tracks
+from fleetlake.operators import activity, arrivals, periods, proximity, quantiles, readings, stops, tracks, usage
 from fleetlake.operators.activity import has_vehicle_id
 from fleetlake.operators.feed import EXTRA_PAYLOAD_PATHS, both_tables, envelopes, operating_period_table, vehicle_table
 from fleetlake.session import checkpointer
 from fleetlake.sources.envelopes import quote_numbers
-from fleetlake.sources.tables import feed_lines
+from fleetlake.sources.tables import feed_lines, read_table
 
 #: The week of the feed: fleet sizes are reported for each of these days.
 FEED_FIRST_DAY = "2019-06-01"
@@ -261,3 +261,36 @@ def updates_per_operating_period(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_operating_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Operating-period rows with no start, no finish, or a finish not after the start."""
     return periods.invalid_operating_periods(_periods(spark, folder))
+
+
+def vehicle_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organization, vehicle and day: hours inside operating periods and idle hours outside them."""
+    lines = feed_lines(spark, folder)
+    points = tracks.positions(vehicle_table(lines), dedupe=False, extra=("organization_id",))
+    return usage.vehicle_utilization(points, periods.current_operating_periods(operating_period_table(lines)))
+
+
+def period_update_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Operating periods during which a vehicle of the organization was silent for more than four hours."""
+    lines = feed_lines(spark, folder)
+    return usage.period_update_gaps(vehicle_table(lines), periods.current_operating_periods(operating_period_table(lines)))
+
+
+def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """What each vehicle drove from one stop to the next."""
+    points, keep = _track_points(spark, folder), checkpointer(spark)
+    return usage.vehicle_trips(points, stops.dwell_stops(points, 0.1, 10.0, checkpoint=keep))
+
+
+def forecast_hourly_activity(spark: SparkSession, folder: str, start: str = "2019-06-07 00:00:00") -> DataFrame:
+    """Active vehicles expected per organization in each hour of the day from ``start``."""
+    return usage.forecast_hourly_activity(_vehicles(spark, folder), start, checkpoint=checkpointer(spark))
+
+
+def late_arrival_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each file of the live feed is behind the newest event that came before it."""
+    lines = read_table(spark, folder, "live_lines")
+    events = both_tables(lines, ["at"], keep=["object_key"]).select("object_key", "at")
+    files = lines.select("object_key").distinct().join(read_table(spark, folder, "live_files").select("object_key", "arrived_at"),
+                                                       "object_key", "left")
+    return arrivals.late_arrivals(checkpointer(spark)(events), files)

@@ -282,11 +282,7 @@ FROM (SELECT u.*, EXISTS (SELECT 1 FROM intervals i WHERE i.organization_id = u.
       FROM vehicle_table u WHERE event = 'update' AND location_at IS NOT NULL)
 GROUP BY ALL""", _CURRENT)
 
-ORG_PERIOD_COVERAGE_SQL = with_tables("""
-SELECT organization_id, d, sum(hours) AS covered_hours, (SELECT count(*) FROM clipped c
-       WHERE c.organization_id = g.organization_id AND c.d = g.d) AS periods
-FROM (SELECT organization_id, d, island, epoch_us(max(f) - min(s)) / 3.6e9 AS hours FROM islands GROUP BY ALL) g
-GROUP BY organization_id, d""", _CURRENT, """
+_ISLANDS = """
 days AS (
   SELECT organization_id, operation_start, operating_finish,
          unnest(generate_series(CAST(operation_start AS DATE),
@@ -305,4 +301,54 @@ days AS (
   SELECT organization_id, d, sum(new_island) OVER (PARTITION BY organization_id, d ORDER BY s, f
                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island, s, f
   FROM marked
+)"""
+
+ORG_PERIOD_COVERAGE_SQL = with_tables("""
+SELECT organization_id, d, sum(hours) AS covered_hours, (SELECT count(*) FROM clipped c
+       WHERE c.organization_id = g.organization_id AND c.d = g.d) AS periods
+FROM (SELECT organization_id, d, island, epoch_us(max(f) - min(s)) / 3.6e9 AS hours FROM islands GROUP BY ALL) g
+GROUP BY organization_id, d""", _CURRENT, _ISLANDS)
+
+
+VEHICLE_UTILIZATION_DAILY_SQL = with_tables("""
+SELECT organization_id, data_id, d, inside / 3.6e9 AS inside_hours, (observed - inside) / 3.6e9 AS idle_hours FROM (
+  SELECT s.organization_id, s.data_id, s.d, epoch_us(s.l - s.f) AS observed,
+         coalesce(sum(greatest(epoch_us(least(s.l, i.f) - greatest(s.f, i.s)), 0)) FILTER (i.s IS NOT NULL), 0) AS inside
+  FROM (SELECT organization_id, data_id, CAST(location_at AS DATE) AS d, min(location_at) AS f, max(location_at) AS l
+        FROM positions_all GROUP BY ALL) s
+  LEFT JOIN (SELECT organization_id, d, island, min(s) AS s, max(f) AS f FROM islands GROUP BY ALL) i
+    ON i.organization_id = s.organization_id AND i.d = s.d
+  GROUP BY s.organization_id, s.data_id, s.d, s.f, s.l)""", _POSITIONS, _CURRENT, _ISLANDS)
+
+PERIOD_UPDATE_GAPS_SQL = with_tables("""
+SELECT i.organization_id, i.data_id AS period_id, i.operation_start, i.operating_finish, count(DISTINCT r.data_id) AS vehicles,
+       max(epoch_us(least(r.until, i.operating_finish) - r.location_at)) / 3.6e9 AS longest_hours
+FROM intervals i JOIN silences r ON r.organization_id = i.organization_id
+ AND r.location_at >= i.operation_start AND r.location_at < i.operating_finish
+WHERE least(r.until, i.operating_finish) - r.location_at > INTERVAL 4 HOUR
+GROUP BY ALL""", _CURRENT, f"""
+reports AS (
+  SELECT DISTINCT organization_id, data_id, location_at FROM vehicle_table
+  WHERE event = 'update' AND location_at IS NOT NULL AND {_VID}
+), silences AS (
+  SELECT r.*, coalesce(n.next, (SELECT max(location_at) FROM reports)) AS until FROM reports r
+  JOIN (SELECT data_id, location_at, lead(location_at) OVER (PARTITION BY data_id ORDER BY location_at) AS next
+        FROM (SELECT DISTINCT data_id, location_at FROM reports)) n USING (data_id, location_at)
 )""")
+
+LATE_ARRIVAL_WATERMARK_REPORT_SQL = with_tables("""
+SELECT f.object_key, f.arrived_at, f.newest_before, count(b.object_key) AS events, count(*) FILTER (b.behind > 0) AS late,
+       quantile_disc(b.behind, 0.95) AS p95, quantile_disc(b.behind, 0.99) AS p99, max(b.behind) AS max_behind
+FROM ordered_files f LEFT JOIN behind b USING (object_key)
+GROUP BY f.object_key, f.arrived_at, f.newest_before""", """
+live_events AS (
+  SELECT object_key, "at" FROM vehicle_table_keyed UNION ALL SELECT object_key, "at" FROM operating_period_table_keyed
+), ordered_files AS (
+  SELECT k.object_key, a.arrived_at, max(e.newest) OVER (ORDER BY a.arrived_at NULLS FIRST, k.object_key COLLATE C
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM (SELECT DISTINCT object_key FROM feed_lines) k LEFT JOIN live_files a USING (object_key)
+  LEFT JOIN (SELECT object_key, max("at") AS newest FROM live_events GROUP BY ALL) e USING (object_key)
+), behind AS (
+  SELECT object_key, CASE WHEN newest_before IS NOT NULL THEN greatest(epoch_us(newest_before - "at") / 1e6, 0) END AS behind
+  FROM live_events JOIN ordered_files USING (object_key)
+)""").replace("feed_lines", "live_lines")
