@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Over how many tasks the vertices of one label are spread.
+LABEL_COPIES = 32
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
@@ -35,8 +39,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     while True:
         offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         new = (labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")))
-        further = new.select(F.col("v").alias("label"), F.col("label").alias("next"))
-        new = cut(new.join(further, "label", "left").select("v", F.coalesce("next", "label").alias("label")))
+        # A large component is one label with many vertices: only labels that move on are looked up, in several copies.
+        further = (new.select("label").distinct().join(new.select(F.col("v").alias("label"), F.col("label").alias("next")), "label")
+                   .filter("next <> label").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1)))))
+        spread = new.withColumn("copy", F.pmod(F.xxhash64("v"), F.lit(LABEL_COPIES)).cast("int"))
+        new = cut(spread.join(further, ["label", "copy"], "left").select("v", F.coalesce("next", "label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
