@@ -48,18 +48,6 @@ PARTITION_COLUMNS = ("day", "minute")
 #: Column of the envelope that names the target table.
 DISCRIMINATOR = "on"
 
-#: Problem codes reported by model validation.
-PROBLEM_CODES = (
-    "bad_partition_source",
-    "bad_positions",
-    "duplicate_column",
-    "missing_replacement",
-    "reserved_column",
-    "unknown_policy",
-    "unknown_type",
-)
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     """One output column: where it comes from, its type and its null policy."""
