@@ -83,3 +83,9 @@ SELECT coalesce(c.column_name, n.column_name) AS column_name,
             WHEN c.data_type <> n.data_type THEN 'type_changed' ELSE 'unchanged' END AS change,
        NOT (c.column_name IS NOT NULL AND n.column_name IS NOT NULL AND c.data_type <> n.data_type) AS accepted
 FROM cur c FULL OUTER JOIN new n ON c.column_name = n.column_name"""
+
+LOAD_WITH_QUALITY_GATE_SQL = f"""
+SELECT object_key, units, lost, held, CASE WHEN held THEN 0 ELSE vehicle_rows END AS vehicle_rows,
+       CASE WHEN held THEN 0 ELSE period_rows END AS period_rows
+FROM (SELECT *, 100 * lost > 2 * units AS held
+      FROM (SELECT *, envelopes + malformed AS units, dropped + malformed AS lost FROM ({LOAD_QUALITY_COUNTS_SQL})))"""

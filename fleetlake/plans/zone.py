@@ -26,6 +26,8 @@ from fleetlake.sources.envelopes import explode_envelopes
 
 #: One entry per file and table whenever its state changes; ``loaded`` is false once its rows are withdrawn.
 LOG_SCHEMA = "object_key string, table_name string, digest string, loaded boolean, loaded_at timestamp, run_id string"
+#: Files that a quality check keeps out of the tables, and why.
+HELD_SCHEMA = "object_key string, units bigint, lost bigint, reason string"
 #: The raw-zone file of each row.
 SOURCE = "source_file"
 #: The partition column of a table that has one partition per date.
@@ -183,6 +185,18 @@ class Zone:
         gone.groupBy("object_key", "table_name").agg(F.max("before").alias("before")).write.parquet(f"{self.root}/_withdrawn/{name}")
         snapshot.withdrawn = name
 
+    def held(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The files held back from all tables: object_key, units, lost, reason."""
+        snapshot = snapshot or self.snapshot()
+        if not snapshot.held:
+            return self.spark.createDataFrame([], HELD_SCHEMA)
+        return self.spark.read.schema(HELD_SCHEMA).parquet(f"{self.root}/_held/{snapshot.held}")
+
+    def hold(self, files: DataFrame, name: str, snapshot: Snapshot) -> None:
+        """Let ``files`` be all that is held back from the tables of ``snapshot``."""
+        files.write.parquet(f"{self.root}/_held/{name}")
+        snapshot.held = name
+
     def unread_folders(self) -> list[str]:
         """Folders of parts that the tables no longer read, for a retention job to delete once no query uses them."""
         snapshot, found = self.snapshot(), []
@@ -232,8 +246,10 @@ def write_pairs(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pair
                 snapshot: Snapshot) -> DataFrame:
     """Add the rows of (object_key, table_name) ``pairs`` to ``snapshot`` as the new parts ``name``, and log them.
 
-    Returns the pairs with their digests and ``rows_added``.
+    Files held back are left out.  Returns the other pairs with their digests and ``rows_added``.
     """
+    if snapshot.held:
+        pairs = pairs.join(zone.held(snapshot), "object_key", "left_anti")
     wanted = lines.join(pairs.select("object_key").distinct(), "object_key", "left_semi")
     entries = zone.record(pairs.select("object_key", "table_name").distinct()
                           .join(content_digests(wanted), "object_key", "left"), name)

@@ -26,15 +26,27 @@ class TableState:
     parts: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass
+class Summary:
+    """A report kept as files in ``folder``, and the parts and withdrawals of the table that it covers."""
+
+    folder: str
+    parts: dict[str, list[str]]
+    withdrawn: str | None
+
+
 @dataclass
 class Snapshot:
-    """All tables, the load log's folders in order, the folder of withdrawn files and the erased organizations."""
+    """All tables, the load log's folders in order, the folders of withdrawn files and of files held back,
+    the erased organizations and the reports kept between loads."""
 
     number: int = 0
     tables: dict[str, TableState] = field(default_factory=dict)
     log: list[str] = field(default_factory=list)
     withdrawn: str | None = None
     erased: list[str] = field(default_factory=list)
+    held: str | None = None
+    summaries: dict[str, Summary] = field(default_factory=dict)
 
     def table(self, name: str) -> TableState:
         return self.tables.setdefault(name, TableState())
@@ -57,7 +69,8 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     if name is None:
         return Snapshot()
     found = json.loads(spark.read.text(f"{folder}/{name}").first()[0])
-    return Snapshot(**found | {"tables": {t: TableState(**state) for t, state in found["tables"].items()}})
+    return Snapshot(**found | {"tables": {t: TableState(**state) for t, state in found["tables"].items()},
+                               "summaries": {n: Summary(**s) for n, s in found.get("summaries", {}).items()}})
 
 
 def write_snapshot(spark: SparkSession, folder: str, snapshot: Snapshot) -> None:
