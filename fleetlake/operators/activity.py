@@ -10,6 +10,8 @@ spreads a hot group across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,25 +161,63 @@ def org_id_variants(tagged: DataFrame) -> DataFrame:
             .select("normalized", "variant", "rows"))
 
 
-def _organization_runs(rows: DataFrame, *keys: str) -> DataFrame:
+def _joined_runs(rows: DataFrame, *keys: str) -> DataFrame:
     """Merge neighbouring rows (by ``at``, then organization) of one organization within each group of ``keys``."""
     w = Window.partitionBy(*keys).orderBy("at", "organization_id")
     opens = F.when(F.lag("organization_id").over(w).eqNullSafe(F.col("organization_id")), 0).otherwise(1)
     runs = rows.withColumn("opens", opens).withColumn("run", F.sum("opens").over(w))
-    return runs.groupBy(*keys, "organization_id", "run").agg(F.min("at").alias("at"), F.sum("rows").alias("rows")).drop("run")
+    return (runs.groupBy(*keys, "organization_id", "run")
+            .agg(F.min("at").alias("at"), F.max("last_at").alias("last_at"), F.sum("rows").alias("rows")).drop("run"))
 
 
-def vehicle_org_history(vehicles: DataFrame) -> DataFrame:
-    """Dated history of each vehicle's organization (a type-2 dimension).
+def organization_runs(vehicles: DataFrame, *keys: str) -> DataFrame:
+    """Maximal runs of rows with one organization, by ``at`` then organization, per vehicle (and further ``keys``).
 
-    A version is a maximal run of a vehicle's rows, ordered by ``at`` then
-    organization, with the same organization.  Runs are found per vehicle and day
-    and then joined up over the days, so a busy vehicle spreads over many tasks and
-    its whole history is only sorted as one row per daily run.
+    Columns: the keys, data_id, organization_id, at and last_at (its first and last row) and
+    rows.  Runs are found per vehicle and day and then joined up over the days, so a busy
+    vehicle spreads over many tasks and its whole history is only sorted as one row per daily run.
     """
-    points = (vehicles.filter(has_vehicle_id()).groupBy("data_id", "at", "organization_id")
-              .agg(F.count(F.lit(1)).alias("rows")).withColumn("day", event_date()))
-    versions = _organization_runs(_organization_runs(points, "data_id", "day"), "data_id")
-    w_next = Window.partitionBy("data_id").orderBy("at", "organization_id")
-    return versions.select("data_id", "organization_id", F.col("at").alias("valid_from"),
-                           F.lead("at").over(w_next).alias("valid_to"), "rows")
+    points = (vehicles.filter(has_vehicle_id()).groupBy(*keys, "data_id", "at", "organization_id")
+              .agg(F.count(F.lit(1)).alias("rows")).withColumn("last_at", F.col("at")).withColumn("day", event_date()))
+    return _joined_runs(_joined_runs(points, *keys, "data_id", "day"), *keys, "data_id")
+
+
+def merge_organization_runs(runs: DataFrame, added: DataFrame, vehicles: DataFrame,
+                            checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The runs of all rows, from the ``runs`` of earlier rows and the ``added`` rows, in whatever order these came.
+
+    Runs that follow each other are joined or kept.  Only where added rows fall between the
+    first and the last row of another organization's run are that vehicle's rows of that time
+    read again from ``vehicles``, which holds all rows, because the run may have to be split.
+    """
+    cut = checkpoint or (lambda df: df)
+    new = cut(organization_runs(added))
+    both = runs.join(new.select("data_id").distinct(), "data_id", "left_semi").unionByName(new)
+    w = Window.partitionBy("data_id").orderBy("at", "organization_id")
+    earlier_end = F.max(F.struct("last_at", "organization_id")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.struct(F.col("at").alias("last_at"), "organization_id") > earlier_end, F.lit(True))
+    stretches = cut(both.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(w))
+                    .groupBy("data_id", "stretch")
+                    .agg(F.min("organization_id").alias("organization_id"), F.max("organization_id").alias("other"),
+                         F.min("at").alias("at"), F.max("last_at").alias("last_at"), F.sum("rows").alias("rows")))
+    columns = ["data_id", "organization_id", "at", "last_at", "rows"]
+    mixed = stretches.filter("organization_id <> other").select("data_id", "stretch", F.col("at").alias("since"), F.col("last_at").alias("until"))
+    found = stretches.filter("organization_id = other").select(columns)
+    span = mixed.agg(F.min("since"), F.max("until")).first()
+    if span[0] is not None:
+        again = vehicles.filter(F.col("at").between(*span)).join(mixed, "data_id").filter("at BETWEEN since AND until")
+        found = found.unionByName(organization_runs(again, "stretch").select(columns))
+    untouched = runs.join(new.select("data_id").distinct(), "data_id", "left_anti")
+    return _joined_runs(found, "data_id").select(columns).unionByName(untouched.select(columns))
+
+
+def organization_versions(runs: DataFrame) -> DataFrame:
+    """Runs as dated versions: valid from a run's first row until the first row of the next."""
+    w = Window.partitionBy("data_id").orderBy("at", "organization_id")
+    return runs.select("data_id", "organization_id", F.col("at").alias("valid_from"),
+                       F.lead("at").over(w).alias("valid_to"), "rows", F.col("last_at").alias("last_seen"))
+
+
+def vehicle_org_history(vehicles: DataFrame) -> DataFrame:
+    """Dated history of each vehicle's organization (a type-2 dimension), one row per version."""
+    return organization_versions(organization_runs(vehicles)).drop("last_seen")

@@ -30,3 +30,23 @@ def late_arrivals(events: DataFrame, files: DataFrame) -> DataFrame:
     shares = exact_quantiles(behind, ["object_key"], "behind", (95, 99)).drop("n")
     return files.join(late, "object_key", "left").join(shares, "object_key", "left").select(
         "object_key", "arrived_at", "newest_before", "events", F.coalesce("late", F.lit(0)).alias("late"), "p95", "p99", "max_behind")
+
+
+def hourly_revisions(events: DataFrame, files: DataFrame, wait_minutes: float = 10.0) -> DataFrame:
+    """Active vehicles per organization and hour: as first published, and after all late files.
+
+    ``events`` has object_key, organization_id, data_id and at, ``files`` object_key and
+    arrived_at; events of other files were there before all others.  The figure of an hour is
+    published ``wait_minutes`` after its end; ``final_at`` is when it last changed.  Only a
+    vehicle's first arrival for an hour counts, and it is found before the shuffle.
+    """
+    hour = F.date_trunc("hour", "at").alias("hour")
+    first = (events.join(files.select("object_key", "arrived_at"), "object_key", "left")
+             .groupBy("organization_id", hour, "data_id")
+             .agg(F.min("arrived_at").alias("arrived_at"), F.bool_or(F.col("arrived_at").isNull()).alias("always")))
+    arrived = F.when(~F.col("always"), F.col("arrived_at"))
+    due = F.timestamp_micros(F.unix_micros("hour") + F.lit(round((60 + wait_minutes) * 60_000_000)))
+    return (first.select("organization_id", "hour", arrived.alias("arrived"))
+            .groupBy("organization_id", "hour")
+            .agg(F.count_if(F.col("arrived").isNull() | (F.col("arrived") <= due)).alias("published"),
+                 F.count("*").alias("final"), F.max("arrived").alias("final_at")))

@@ -64,6 +64,63 @@ def _kept(model: TableModel, typed: Column) -> Column:
     return term
 
 
+def _row_under(model: TableModel | None, version: str) -> Column:
+    """The typed values an envelope has under a model (null where it is routed elsewhere), policies not yet applied."""
+    if model is None:
+        return F.lit(None).alias(version)
+    return F.when(F.col(DISCRIMINATOR) == F.lit(model.name), F.struct(*cast_expressions(model))).alias(version)
+
+
+def preview_model_change(lines: DataFrame, current: Sequence[TableModel], proposed: Sequence[TableModel]) -> DataFrame:
+    """What changes if ``proposed`` replaces ``current``, per table_name and column_name.
+
+    ``changed`` counts envelopes that give a row under both models with different values in
+    the column; ``lost`` those that give one only under the current model because the
+    proposed one drops rows without a value here; ``gained`` the reverse.  A column that a
+    model lacks is null there.  The lines are read once, and each task sends one row of counts per table.
+    """
+    env = explode_envelopes(lines, read_schema(union_paths([*current, *proposed])), keep=())
+    old_models, new_models = ({m.name: m for m in models} for models in (current, proposed))
+    out = None
+    for name in dict.fromkeys([*old_models, *new_models]):
+        old, new = old_models.get(name), new_models.get(name)
+        rows = env.filter(F.col(DISCRIMINATOR) == F.lit(name)).select(_row_under(old, "old"), _row_under(new, "new"))
+        is_row = [F.lit(False) if m is None else F.col(v).isNotNull() & _kept(m, F.col(v)) for m, v in ((old, "old"), (new, "new"))]
+        rows = rows.select("old", "new", is_row[0].alias("in_old"), is_row[1].alias("in_new"))
+        columns = dict.fromkeys([*(old.column_names if old else ()), *(new.column_names if new else ())])
+        counts = [F.struct(F.lit(c).alias("column_name"),
+                           F.count_if(F.col("in_old") & F.col("in_new") & ~_same(_final(old, "old", c), _final(new, "new", c))).alias("changed"),
+                           F.count_if(F.col("in_old") & ~F.col("in_new") & _drops(new, "new", c)).alias("lost"),
+                           F.count_if(F.col("in_new") & ~F.col("in_old") & _drops(old, "old", c)).alias("gained")) for c in columns]
+        table = rows.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("table_name"), F.inline("counts"))
+        out = table if out is None else out.unionByName(table)
+    return out
+
+
+def _same(a: tuple[Column, str | None], b: tuple[Column, str | None]) -> Column:
+    """Equal values, two nulls included; values of different types are compared as text."""
+    if None not in (a[1], b[1]) and a[1] != b[1]:
+        return a[0].cast("string").eqNullSafe(b[0].cast("string"))
+    return a[0].eqNullSafe(b[0])
+
+
+def _final(model: TableModel | None, version: str, name: str) -> tuple[Column, str | None]:
+    """A column's value in the table, with its type; null if the model lacks it."""
+    if model is None or name not in model.column_names:
+        return F.lit(None), None
+    spec, value = model.column(name), F.col(version).getField(name)
+    if spec.null_policy == "replace" and spec.data_type == "StringType":
+        value = F.when(value == "", F.lit(spec.replacement)).otherwise(value)
+    return value, spec.data_type
+
+
+def _drops(model: TableModel | None, version: str, name: str) -> Column:
+    """True where the model drops an envelope because this column has no value."""
+    if model is None or name not in model.column_names or model.column(name).null_policy != "drop":
+        return F.lit(False)
+    return F.col(version).getField(name).isNull()
+
+
 def quarantine_malformed_lines(lines: DataFrame, models: Sequence[TableModel] = SHIPPED_MODELS) -> DataFrame:
     """Lines that are neither blank nor a JSON object / array of objects, unchanged."""
     return (line_kinds(lines, models).filter(F.col("malformed"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.models import model_problems
+from fleetlake.models import ColumnSpec, TableModel, model_problems, models_to_table, require_valid
 from fleetlake.operators import quality
 from fleetlake.operators.feed import envelopes
 from fleetlake.session import checkpointer, fresh_workspace
@@ -112,6 +115,31 @@ def validate_model_change(spark: SparkSession, folder: str) -> DataFrame:
     current = models_df.filter(F.col("table_name") == "vehicle").dropDuplicates(["table_name", "position"])
     return model_change(current, propose_vehicle_change(models_df))
 
+#: Policies that ``preview_model_change`` proposes: (table, column) to (null policy, replacement).
+PROPOSED_POLICIES = {
+    ("operating_period", "operation_start"): ("drop", None),
+    ("operating_period", "operating_finish"): ("drop", None),
+    ("operating_period", "data_id"): ("replace", "unknown"),
+    ("vehicle", "event"): (None, None),
+    ("vehicle", "data_id"): ("replace", "unknown"),
+}
+
+
+def with_policies(models: Sequence[TableModel], policies: dict[tuple[str, str], tuple[str | None, str | None]]) -> list[TableModel]:
+    """``models`` with the null policies and replacements of some columns changed."""
+    def changed(model: TableModel, column: ColumnSpec) -> ColumnSpec:
+        policy, replacement = policies.get((model.name, column.column_name), (column.null_policy, column.replacement))
+        return replace(column, null_policy=policy, replacement=replacement)
+
+    return [replace(m, columns=tuple(changed(m, c) for c in m.columns)) for m in models]
+
+
+def preview_model_change(spark: SparkSession, folder: str, proposed: Sequence[TableModel] | None = None) -> DataFrame:
+    """Rows lost, rows gained and values changed if ``proposed`` replaced the present models; nothing is written."""
+    current = load_models(spark, folder)
+    proposed = with_policies(current, PROPOSED_POLICIES) if proposed is None else proposed
+    require_valid(models_to_table(spark, proposed))
+    return quality.preview_model_change(feed_lines(spark, folder), current, proposed)
 
 
 def feed_envelopes(spark: SparkSession, folder: str) -> DataFrame:

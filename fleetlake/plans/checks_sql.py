@@ -89,3 +89,16 @@ SELECT object_key, units, lost, held, CASE WHEN held THEN 0 ELSE vehicle_rows EN
        CASE WHEN held THEN 0 ELSE period_rows END AS period_rows
 FROM (SELECT *, 100 * lost > 2 * units AS held
       FROM (SELECT *, envelopes + malformed AS units, dropped + malformed AS lost FROM ({LOAD_QUALITY_COUNTS_SQL})))"""
+
+# The counts for the default proposal, column by column; columns it leaves alone stay at zero.
+PREVIEW_MODEL_CHANGE_SQL = with_tables("""
+SELECT m.table_name, m.column_name,
+       CASE WHEN m.column_name <> 'data_id' THEN 0 WHEN m.table_name = 'vehicle' THEN v.renamed ELSE p.renamed END AS changed,
+       CASE WHEN m.column_name = 'operation_start' THEN p.no_start WHEN m.column_name = 'operating_finish' THEN p.no_finish ELSE 0 END AS lost,
+       CASE WHEN m.table_name = 'vehicle' AND m.column_name = 'event' THEN v.no_event ELSE 0 END AS gained
+FROM (SELECT DISTINCT table_name, column_name FROM table_models) m,
+     (SELECT count(*) FILTER (data_id = '' AND event IS NOT NULL) AS renamed, count(*) FILTER (event IS NULL) AS no_event
+      FROM vehicle_cast WHERE "at" IS NOT NULL AND organization_id IS NOT NULL) v,
+     (SELECT count(*) FILTER (data_id = '' AND operation_start IS NOT NULL AND operating_finish IS NOT NULL) AS renamed,
+             count(*) FILTER (operation_start IS NULL) AS no_start, count(*) FILTER (operating_finish IS NULL) AS no_finish
+      FROM period_cast WHERE "at" IS NOT NULL AND event IS NOT NULL AND organization_id IS NOT NULL) p""")

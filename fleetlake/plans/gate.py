@@ -81,4 +81,4 @@ def load_with_quality_gate(spark: SparkSession, folder: str, zone: Zone | None =
     models_df = table_models_df(spark, folder)
     require_valid(models_df)
     loaded = load_with_gate(zone or Zone.fresh(spark), feed_lines(spark, folder), models_from_table(models_df))
-    return loaded.withColumnRenamed("operating_period_rows", "period_rows")
+    return loaded.select("object_key", "units", "lost", "held", "vehicle_rows", F.col("operating_period_rows").alias("period_rows"))

@@ -105,11 +105,6 @@ def org_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     return activity.org_id_variants(tagged)
 
 
-def vehicle_org_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated history of each vehicle's organization, one row per version."""
-    return activity.vehicle_org_history(_vehicles(spark, folder))
-
-
 def last_known_position(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reported position of every vehicle."""
     return tracks.last_known_position(_vehicles(spark, folder))
@@ -230,11 +225,6 @@ def battery_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return readings.battery_daily_summary(r)
 
 
-def current_operating_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest version of every operating period."""
-    return periods.current_operating_periods(_periods(spark, folder))
-
-
 def overlapping_operating_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of current periods of one organization that overlap in time."""
     return periods.overlapping_operating_periods(periods.current_operating_periods(_periods(spark, folder)))
@@ -294,3 +284,10 @@ def late_arrival_watermark_report(spark: SparkSession, folder: str) -> DataFrame
     files = lines.select("object_key").distinct().join(read_table(spark, folder, "live_files").select("object_key", "arrived_at"),
                                                        "object_key", "left")
     return arrivals.late_arrivals(checkpointer(spark)(events), files)
+
+
+def hourly_figure_revisions(spark: SparkSession, folder: str, wait_minutes: float = 10.0) -> DataFrame:
+    """Each hour's active vehicles in the live feed as first published, and after all late files."""
+    rows = vehicle_table(read_table(spark, folder, "live_lines"), keep=["object_key"])
+    updates = rows.filter((F.col("event") == "update") & has_vehicle_id())
+    return arrivals.hourly_revisions(updates, read_table(spark, folder, "live_files"), wait_minutes)

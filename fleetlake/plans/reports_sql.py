@@ -352,3 +352,24 @@ live_events AS (
   SELECT object_key, CASE WHEN newest_before IS NOT NULL THEN greatest(epoch_us(newest_before - "at") / 1e6, 0) END AS behind
   FROM live_events JOIN ordered_files USING (object_key)
 )""").replace("feed_lines", "live_lines")
+
+VEHICLE_ORG_HISTORY_SQL = with_tables("""
+SELECT data_id, organization_id, valid_from, lead(valid_from) OVER (PARTITION BY data_id ORDER BY valid_from, organization_id) AS valid_to, rows
+FROM (SELECT data_id, organization_id, min("at") AS valid_from, count(*) AS rows
+      FROM (SELECT *, sum(CASE WHEN organization_id = before THEN 0 ELSE 1 END)
+                      OVER (PARTITION BY data_id ORDER BY "at", organization_id ROWS UNBOUNDED PRECEDING) AS run FROM changes)
+      GROUP BY data_id, organization_id, run)""", f"""
+changes AS (
+  SELECT data_id, "at", organization_id, lag(organization_id) OVER (PARTITION BY data_id ORDER BY "at", organization_id) AS before
+  FROM vehicle_table WHERE {_VID}
+)""")
+
+HOURLY_FIGURE_REVISIONS_SQL = with_tables("""
+SELECT organization_id, hour, count(DISTINCT data_id) FILTER (arrived_at <= hour + INTERVAL 70 MINUTE) AS published,
+       count(DISTINCT data_id) AS final, nullif(max(first_arrival), TIMESTAMP '1970-01-01') AS final_at
+FROM (SELECT *, min(arrived_at) OVER (PARTITION BY organization_id, hour, data_id) AS first_arrival FROM arrivals)
+GROUP BY ALL""", f"""
+arrivals AS (
+  SELECT organization_id, date_trunc('hour', "at") AS hour, data_id, coalesce(arrived_at, TIMESTAMP '1970-01-01') AS arrived_at
+  FROM vehicle_table_keyed LEFT JOIN live_files USING (object_key) WHERE event = 'update' AND {_VID}
+)""").replace("feed_lines", "live_lines")
