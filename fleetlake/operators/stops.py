@@ -7,20 +7,21 @@ inside one task with numpy, starting from the anchor that was open at the end
 of the vehicle's previous chunk.  That incoming anchor is not known until the
 previous chunk is done, so chunks are first walked as if nothing came before,
 and then only the chunks whose incoming anchor turned out different are walked
-again, round after round, until no incoming anchor changes.  A run that spans
-k chunks settles after at most k rounds; each round touches only the changed
-chunks.  A task holds one vehicle-week at a time, whatever the size of the
-whole track.
+again, round after round, until no incoming anchor changes.  An anchor is handed
+on at once through all following chunks that lie wholly within reach of it, so a
+vehicle that stands still for months settles as fast as any other; each round
+touches only the changed chunks.  A task holds one vehicle-week at a time,
+whatever the size of the whole track.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import haversine_km_np
+from fleetlake.functions.geo import haversine_km, haversine_km_np
 
 RUN_SCHEMA = ("data_id string, chunk date, in_time timestamp, in_lat double, in_lng double, "
               "anchor_time timestamp, anchor_lat double, anchor_lng double, last_time timestamp, "
@@ -135,13 +136,38 @@ def _walk(points: DataFrame, incoming: DataFrame | None, radius_km: float) -> Da
     return ordered.mapInPandas(lambda it: _walk_partition(it, radius_km), RUN_SCHEMA)
 
 
+def _incoming_anchors(runs: DataFrame, extents: DataFrame, radius_km: float) -> DataFrame:
+    """The anchor each chunk was walked with and the one it is handed: data_id, chunk, used, expected.
+
+    An anchor passes a chunk unchanged if the whole extent of the chunk is within reach, which
+    its corners tell.  Folds one row per chunk of a vehicle.
+    """
+    def anchor(prefix: str) -> Column:
+        return F.when(F.col(f"{prefix}_time").isNotNull(),
+                      F.struct(*[F.col(f"{prefix}_{c}").alias(c) for c in ("time", "lat", "lng")]))
+
+    def step(state: Column, c: Column) -> Column:
+        a = state.anchor
+        reach = [haversine_km(a.lat, a.lng, c[lat], c[lng]) <= radius_km for lat in ("south", "north") for lng in ("west", "east")]
+        stays = a.isNotNull() & ~c.used.eqNullSafe(a) & reach[0] & reach[1] & reach[2] & reach[3]
+        seen = F.struct(c.chunk.alias("chunk"), c.used.alias("used"), a.alias("expected"))
+        return F.struct(F.when(stays, a).otherwise(c.out).alias("anchor"), F.concat(state.seen, F.array(seen)).alias("seen"))
+
+    kind = "struct<time:timestamp,lat:double,lng:double>"
+    start = F.struct(F.lit(None).cast(kind).alias("anchor"),
+                     F.array().cast(f"array<struct<chunk:date,used:{kind},expected:{kind}>>").alias("seen"))
+    chunk = F.struct("chunk", anchor("in").alias("used"), anchor("anchor").alias("out"), "south", "north", "west", "east")
+    return (runs.filter("is_last").join(extents, ["data_id", "chunk"])
+            .groupBy("data_id").agg(F.array_sort(F.collect_list(chunk)).alias("chunks"))
+            .select("data_id", F.inline(F.aggregate("chunks", start, step).seen)))
+
+
 def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None,
                chunk_unit: str = "week") -> DataFrame:
     """Greedy runs of every track: one row per (vehicle, anchor) with last time and points.
 
     Chunks are calendar ``chunk_unit`` periods (UTC) of one vehicle: long
-    enough that few runs span several of them (each such span costs a round),
-    short enough that one chunk is a bounded amount of data.  ``checkpoint`` is
+    enough that few runs span several of them, short enough that one chunk is a bounded amount of data.  ``checkpoint`` is
     applied to each round's run table to cut lineage (pass a function such as
     ``lambda df: df.checkpoint()``).
     """
@@ -149,21 +175,12 @@ def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None,
                         F.to_date(F.date_trunc(chunk_unit, "location_at")).alias("chunk"))
     cut = checkpoint or (lambda df: df)
     runs = cut(_walk(pts, None, radius_km))
-    wc = Window.partitionBy("data_id").orderBy("chunk")
+    extents = cut(pts.groupBy("data_id", "chunk").agg(
+        F.min("location_lat").alias("south"), F.max("location_lat").alias("north"),
+        F.min("location_lng").alias("west"), F.max("location_lng").alias("east")))
     while True:
-        used = runs.select("data_id", "chunk", *_ANCHOR_COLS).dropDuplicates(["data_id", "chunk"])
-        outgoing = runs.filter("is_last").select("data_id", "chunk", "anchor_time", "anchor_lat", "anchor_lng")
-        expected = outgoing.select(
-            "data_id", "chunk",
-            F.lag("anchor_time").over(wc).alias("e_time"),
-            F.lag("anchor_lat").over(wc).alias("e_lat"),
-            F.lag("anchor_lng").over(wc).alias("e_lng"))
-        changed = (used.join(expected, ["data_id", "chunk"])
-                   .filter(~(F.col("in_time").eqNullSafe(F.col("e_time"))
-                             & F.col("in_lat").eqNullSafe(F.col("e_lat"))
-                             & F.col("in_lng").eqNullSafe(F.col("e_lng"))))
-                   .select("data_id", "chunk", F.col("e_time").alias("in_time"),
-                           F.col("e_lat").alias("in_lat"), F.col("e_lng").alias("in_lng")))
+        changed = (_incoming_anchors(runs, extents, radius_km).filter(~F.col("used").eqNullSafe(F.col("expected")))
+                   .select("data_id", "chunk", *[F.col(f"expected.{c[3:]}").alias(c) for c in _ANCHOR_COLS]))
         changed = cut(changed)
         if changed.isEmpty():
             break

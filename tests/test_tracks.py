@@ -57,6 +57,17 @@ def test_dwell_run_across_days(spark):
     assert got == [(12, base.to_pydatetime())]
 
 
+def test_long_stop_needs_no_round_per_week(spark):
+    # Made-up track: seven months in one spot with a jitter of some metres, a short move, and another long stop.
+    base = pd.Timestamp("2024-01-01 08:00:00")
+    rows = [("car", (base + pd.Timedelta(days=k)).to_pydatetime(), (48.0 if k < 210 else 48.2) + 1e-5 * (k % 7), 11.0) for k in range(300)]
+    pts = spark.createDataFrame(rows, "data_id string, location_at timestamp, location_lat double, location_lng double")
+    cuts = []
+    found = stops.dwell_stops(pts, checkpoint=lambda df: cuts.append(1) or df.checkpoint()).collect()
+    assert sorted((r.points, r.stop_start) for r in found) == [(90, rows[210][1]), (210, rows[0][1])]
+    assert len(cuts) <= 7  # three tables at first, then two a round
+
+
 def brute_groups(points: pd.DataFrame, radius=0.05):
     points = points.assign(minute=points["location_at"].dt.floor("min"))
     out = {}
