@@ -119,6 +119,18 @@ def test_co_location_matches_brute_force(spark, data_dir):
     assert got == brute_groups(pdf[busy])
 
 
+def test_crowds_of_any_density(spark):
+    # Made-up positions, one minute per density: from scattered vehicles to crowds, some facing each other at about 50 m.
+    rng, rows = random.Random(3), []
+    for minute, (count, metres) in enumerate([(40, 600), (80, 600), (150, 500), (300, 300), (300, 60)]):
+        rows += [(f"v{rng.randrange(count)}", minute, rng.uniform(0, metres), rng.uniform(0, metres)) for _ in range(count)]
+    rows += [(f"{side}{k}", 5 + gap, side * (47.0 + gap) + rng.uniform(0, 3), rng.uniform(0, 20)) for gap in range(6) for side in (0, 1) for k in range(30)]
+    rows = [(v, pd.Timestamp("2024-01-01") + pd.Timedelta(minutes=m), 48 + y / 111_195, 11 + x / 74_400) for v, m, x, y in rows]
+    points = pd.DataFrame(rows, columns=["data_id", "location_at", "location_lat", "location_lng"])
+    found = proximity.co_location_groups(spark.createDataFrame(points), checkpoint=_cut(spark)).collect()
+    assert {(pd.Timestamp(r.minute), r.data_id): (r.group_id, r["size"]) for r in found} == brute_groups(points)
+
+
 def test_exact_quantiles_with_a_hot_group(spark):
     rng = random.Random(7)
     rows = [("hot", rng.uniform(-50, 5000)) for _ in range(3000)]
