@@ -83,29 +83,37 @@ def overlapping_operating_periods(current: DataFrame) -> DataFrame:
                         F.least("l.operating_finish", "e.operating_finish").alias("overlap_end"))
 
 
-def daily_islands(current: DataFrame) -> DataFrame:
-    """Union of each organization's intervals, clipped to UTC days.
+def covered_stretches(current: DataFrame) -> DataFrame:
+    """The union of each organization's periods as stretches that do not overlap: organization_id, since, until.
 
-    Returns one row per merged island: organization_id, d, island_start,
-    island_end (half-open).  Merging happens per (organization, day).
+    Between one start and the next, an organization is covered up to the latest finish so far.
+    That finish is carried along each (organization, hour) in time order; what earlier hours
+    hand over, and when the next start comes, is told by one summary row per hour.
     """
-    iv = valid_intervals(current).select("organization_id", "data_id", "operation_start", "operating_finish")
-    clipped = (iv.select("*", F.explode(covered_days(F.col("operation_start"), F.col("operating_finish"))).alias("d"))
-               .select("organization_id", "d",
-                       F.greatest("operation_start", F.to_timestamp("d")).alias("s"),
-                       F.least("operating_finish", F.to_timestamp(F.date_add("d", 1))).alias("f")))
-    w = Window.partitionBy("organization_id", "d").orderBy("s", "f")
-    prev_end = F.max("f").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = clipped.withColumn("new_island", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
-    marked = marked.withColumn("island", F.sum("new_island").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (marked.groupBy("organization_id", "d", "island")
-            .agg(F.min("s").alias("island_start"), F.max("f").alias("island_end")))
+    starts = (valid_intervals(current).groupBy("organization_id", F.col("operation_start").alias("since"))
+              .agg(F.max("operating_finish").alias("finish")).withColumn("hour", F.date_trunc("hour", "since")))
+    by_hour = Window.partitionBy("organization_id").orderBy("hour")
+    hours = (starts.groupBy("organization_id", "hour").agg(F.max("finish").alias("finish"), F.min("since").alias("since"))
+             .select(F.col("organization_id").alias("org"), F.col("hour").alias("h"), F.lead("since").over(by_hour).alias("later"),
+                     F.max("finish").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("handed")))
+    in_hour = Window.partitionBy("organization_id", "hour").orderBy("since")
+    ends = starts.select("*", F.max("finish").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)).alias("latest"),
+                         F.lead("since").over(in_hour).alias("next"))
+    ends = ends.join(hours, F.col("organization_id").eqNullSafe(F.col("org")) & (F.col("hour") == F.col("h")))
+    until = F.least(F.greatest("latest", "handed"), F.coalesce("next", "later"))  # both skip nulls
+    return ends.select("organization_id", "since", until.alias("until"))
+
+
+def daily_islands(current: DataFrame) -> DataFrame:
+    """The covered stretches cut at midnight (UTC): organization_id, d, island_start, island_end (half-open)."""
+    return (covered_stretches(current).select("*", F.explode(covered_days(F.col("since"), F.col("until"))).alias("d"))
+            .select("organization_id", "d", F.greatest("since", F.to_timestamp("d")).alias("island_start"),
+                    F.least("until", F.to_timestamp(F.date_add("d", 1))).alias("island_end")))
 
 
 def org_period_coverage(current: DataFrame) -> DataFrame:
     """Hours per organization and day covered by at least one period, and periods touching the day."""
-    islands = daily_islands(current)
-    hours = (islands.groupBy("organization_id", "d")
+    hours = (daily_islands(current).groupBy("organization_id", "d")
              .agg(F.sum((F.unix_micros("island_end") - F.unix_micros("island_start")) / 3.6e9).alias("covered_hours")))
     iv = valid_intervals(current)
     touching = (iv.select("organization_id",

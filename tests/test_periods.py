@@ -42,6 +42,14 @@ def test_updates_and_overlaps_match_brute_force(spark):
     current = periods.current_operating_periods(table)
     assert sorted(map(tuple, periods.overlapping_operating_periods(current).collect())) == pairs
 
+    stretches = [tuple(r) for r in periods.covered_stretches(current).collect()]
+    for org in {r[0] for r in named}:
+        own = sorted(r[1:] for r in stretches if r[0] == org)
+        assert all(a[1] <= b[0] for a, b in zip(own, own[1:]))
+        times = sorted({t for r in named if r[0] == org for t in r[2:4]})
+        for t in times:  # whether it is covered changes only at these times
+            assert any(a <= t < b for a, b in own) == any(r[0] == org and r[2] <= t < r[3] for r in named)
+
     days = {}
     for u in updates:
         held = any(r[0] == u[0] and r[2] <= u[3] < r[3] for r in named)
