@@ -199,13 +199,16 @@ def merge_organization_runs(runs: DataFrame, added: DataFrame, vehicles: DataFra
     stretches = cut(both.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(w))
                     .groupBy("data_id", "stretch")
                     .agg(F.min("organization_id").alias("organization_id"), F.max("organization_id").alias("other"),
-                         F.min("at").alias("at"), F.max("last_at").alias("last_at"), F.sum("rows").alias("rows")))
+                         F.min("at").alias("at"), F.max("last_at").alias("last_at"), F.sum("rows").alias("rows"),
+                         F.min(F.struct("at", "organization_id")).alias("since"),
+                         F.max(F.struct(F.col("last_at").alias("at"), "organization_id")).alias("until")))
     columns = ["data_id", "organization_id", "at", "last_at", "rows"]
-    mixed = stretches.filter("organization_id <> other").select("data_id", "stretch", F.col("at").alias("since"), F.col("last_at").alias("until"))
+    mixed = stretches.filter("organization_id <> other").select("data_id", "stretch", "since", "until")
     found = stretches.filter("organization_id = other").select(columns)
-    span = mixed.agg(F.min("since"), F.max("until")).first()
+    span = mixed.agg(F.min("since.at"), F.max("until.at")).first()
     if span[0] is not None:
-        again = vehicles.filter(F.col("at").between(*span)).join(mixed, "data_id").filter("at BETWEEN since AND until")
+        again = vehicles.filter(F.col("at").between(*span)).join(mixed, "data_id").filter(
+            F.struct("at", "organization_id").between(F.col("since"), F.col("until")))  # a neighbour can share the time
         found = found.unionByName(organization_runs(again, "stretch").select(columns))
     untouched = runs.join(new.select("data_id").distinct(), "data_id", "left_anti")
     return _joined_runs(found, "data_id").select(columns).unionByName(untouched.select(columns))

@@ -65,7 +65,7 @@ def test_stored_tables_follow_corrections(spark):
 def test_late_rows_split_join_and_extend_runs(spark):
     table = lambda text: spark.createDataFrame([("v", int(w[1:]), w[0]) for w in text.split()], "data_id string, at int, organization_id string").withColumn(
         "at", F.timestamp_seconds("at"))
-    for first, late in [("a1 a5", "b3"), ("a1 b3 a5", "a2"), ("a1 b3", "a7"), ("a1 b5 a9", "b2 b12 a5"), ("b5", "a5 c5"), ("a1 a3 b3 b9", "a3 b3")]:
+    for first, late in [("a1 a5", "b3"), ("a1 b3 a5", "a2"), ("a1 b3", "a7"), ("a1 b5 a9", "b2 b12 a5"), ("b5", "a5 c5"), ("a1 a3 b3 b9", "a3 b3"), ("a1 a5 c5", "b3")]:
         every = table(f"{first} {late}")
         merged = activity.merge_organization_runs(activity.organization_runs(table(first)), table(late), every)
         assert rows(merged) == rows(activity.organization_runs(every).select(merged.columns)), (first, late)
