@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.activity import has_vehicle_id
-from fleetlake.operators.intervals import MOMENT, holds, interval_buckets, point_buckets
+from fleetlake.operators.intervals import holds, interval_buckets, point_buckets
+from fleetlake.operators.spans import count_spans, hour_of
 
 
 def _version_order() -> Column:
@@ -153,32 +154,47 @@ def updates_outside_periods(vehicles: DataFrame, current: DataFrame,
                  F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outside")))
 
 
-def updates_per_operating_period(vehicles: DataFrame, periods: DataFrame) -> DataFrame:
+def silent_spans(reports: DataFrame) -> DataFrame:
+    """The spans between a vehicle's reports for an organization: organization_id, since (null before the first), until.
+
+    ``reports`` holds organization_id, data_id and t in microseconds.  Reports are lined up per
+    vehicle and hour, and the hours of a vehicle by one row each.
+    """
+    vehicle = ["organization_id", "data_id"]
+    rows = reports.select(*vehicle, "t", hour_of("t").alias("hour"))
+    before = F.lag("t").over(Window.partitionBy(*vehicle, "hour").orderBy("t"))
+    inside = rows.select("organization_id", before.alias("since"), F.col("t").alias("until")).filter("since IS NOT NULL")
+    hours = rows.groupBy(*vehicle, "hour").agg(F.min("t").alias("until"), F.max("t").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy(*vehicle).orderBy("hour"))
+    return inside.unionByName(hours.select("organization_id", earlier.alias("since"), "until"))
+
+
+def updates_per_operating_period(vehicles: DataFrame, periods: DataFrame,
+                                 checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per distinct period: updates of the same organization inside [start, finish), and their vehicles.
 
-    Updates are counted per vehicle and calendar unit first.  A period adds up the
-    counts of the whole units inside it; single updates are compared with it only in
-    its first and last hour.
+    Updates are counted as those before the finish less those before the start.  A vehicle
+    counts by its first update in the period, the one that ends a silence from before the
+    start.  So no period is compared with the updates or vehicles in it.  ``checkpoint`` is
+    applied to the updates and the periods, which are read several times.
     """
+    cut = checkpoint or (lambda df: df)
     keys = ["organization_id", "data_id", "operation_start", "operating_finish"]
-    iv = valid_intervals(periods).select(*keys).distinct()
-    units = iv.select("*", F.inline(interval_buckets(F.col("operation_start"), F.col("operating_finish"))))
-    ups = (vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull())
-           .select("organization_id", F.col("data_id").alias("vehicle_id"), "location_at",
-                   F.inline(point_buckets(F.col("location_at")))))
-    moment = F.when(F.col("unit") == MOMENT, F.col("location_at")).alias("t")
-    counted = ups.groupBy("organization_id", "vehicle_id", "unit", "bucket", moment).agg(F.count(F.lit(1)).alias("n"))
-    matched = (units.join(counted, ["organization_id", "unit", "bucket"])
-               .filter(holds(F.col("unit"), F.col("t"), F.col("operation_start"), F.col("operating_finish"))))
-    # Two aggregation steps instead of count(DISTINCT): the first combines
-    # matches map-side per (period, vehicle), the second counts per period.
-    per_vehicle = matched.groupBy(*keys, "vehicle_id").agg(F.sum("n").alias("n"))
-    counts = per_vehicle.groupBy(*keys).agg(
-        F.sum("n").alias("updates"), F.count(F.when(has_vehicle_id("vehicle_id"), F.lit(1))).alias("vehicles"))
-    same = [F.col(f"iv.{k}").eqNullSafe(F.col(f"counts.{k}")) for k in keys]  # a period's id can be null
-    return (iv.alias("iv").join(counts.alias("counts"), same, "left")
-            .select(*(f"iv.{k}" for k in keys), F.coalesce("updates", F.lit(0)).cast("bigint").alias("updates"),
-                    F.coalesce("vehicles", F.lit(0)).cast("bigint").alias("vehicles")))
+    iv = cut(valid_intervals(periods).select(*keys).distinct())
+    ups = cut(vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull() & F.col("organization_id").isNotNull())
+              .select("organization_id", "data_id", F.unix_micros("location_at").alias("t")))
+    spans = (ups.select("organization_id", F.lit("updates").alias("what"), F.lit(None).cast("bigint").alias("since"), F.col("t").alias("until"))
+             .unionByName(silent_spans(ups.filter(has_vehicle_id())).withColumn("what", F.lit("vehicles"))))
+    start, finish = F.unix_micros("operation_start"), F.unix_micros("operating_finish")
+    asked = F.array(*[F.struct(F.lit(what).alias("what"), since.alias("since"), until.alias("until"), F.lit(sign).alias("sign"))
+                      for what, since, until, sign in (("updates", finish, finish, 1), ("updates", start, start, -1),
+                                                       ("vehicles", start, finish, 1), ("vehicles", start, start, -1))])
+    window = ["organization_id", "operation_start", "operating_finish"]
+    questions = iv.filter("organization_id IS NOT NULL").select(*window).distinct().select("*", F.inline(asked))
+    found = count_spans(spans.withColumn("n", F.lit(1).cast("bigint")), questions, ["organization_id", "what"])
+    total = lambda what: F.sum(F.when(F.col("what") == what, F.col("n") * F.col("sign")).otherwise(0)).alias(what)
+    counts = found.groupBy(*window).agg(total("updates"), total("vehicles"))
+    return iv.join(counts, window, "left").select(*keys, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("updates", "vehicles")])
 
 
 def invalid_operating_periods(periods: DataFrame) -> DataFrame:

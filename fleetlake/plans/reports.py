@@ -245,7 +245,7 @@ def updates_outside_periods(spark: SparkSession, folder: str) -> DataFrame:
 def updates_per_operating_period(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle updates inside each operating period of the same organization."""
     lines = feed_lines(spark, folder)
-    return periods.updates_per_operating_period(vehicle_table(lines), operating_period_table(lines))
+    return periods.updates_per_operating_period(vehicle_table(lines), operating_period_table(lines), checkpointer(spark))
 
 
 def invalid_operating_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,30 @@ def test_updates_and_overlaps_match_brute_force(spark):
     assert {(r.organization_id, r.event_date): [r.inside, r.outside] for r in found} == days
 
 
+def most_rows(df):
+    """The most rows that any step of an executed plan made."""
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        made = node.metrics().get("numOutputRows")
+        below = [walk(node.children().apply(i)) for i in range(node.children().size())]
+        return max([made.get().value() if made.isDefined() else 0, *below])
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_busy_organizations_are_counted_without_matching_each_vehicle_with_each_period(spark):
+    minutes = lambda n: f"timestamp'2019-06-01 00:00:00' + make_dt_interval(0, 0, {n})"
+    ups = spark.range(1000).selectExpr("'a' organization_id", "'v' || id data_id", "'update' event", f"{minutes('500 + id % 100')} location_at")
+    table = spark.range(1000).selectExpr("'a' organization_id", "'p' || id data_id", f"{minutes('id % 400')} operation_start",
+                                         f"{minutes('700 + id')} operating_finish")
+    found = periods.updates_per_operating_period(ups, table)
+    assert [r[4:] for r in found.collect()] == [(1000, 1000)] * 1000
+    assert most_rows(found) < 50_000
+
+
 def test_current_periods_do_not_depend_on_batches(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["a", "b"]), f"p{rng.randrange(6)}", START, rng.choice([None, START]),
