@@ -12,6 +12,7 @@ from fleetlake.functions.geo import haversine_km_np
 from fleetlake.operators import proximity, quantiles, stops, tracks
 from fleetlake.operators.feed import vehicle_table
 from fleetlake.plans import reports
+from fleetlake.session import checkpointer
 from fleetlake.sources.tables import feed_lines
 
 
@@ -189,3 +190,16 @@ def test_hotspots_cover_each_dense_cell_once(spark, data_dir):
     assert len(out) > 0
     assert (out["reports"] >= 20).all()
     assert out[["organization_id", "cluster_id"]].duplicated().sum() == 0
+
+
+def test_only_cells_with_others_near_them_are_compared(spark):
+    lone = spark.range(500).selectExpr("0 minute", "struct(id * 100 x, id * 100 y, 0L z) cell")
+    edge = spark.createDataFrame([(0, (i, 10_015, 0)) for i in (-1, 0, 15, 16)] + [(1, (17, 10_015, 0))], "minute int, cell struct<x:long,y:long,z:long>")
+    found = proximity._with_company(lone.unionByName(edge)).collect()
+    assert sorted((r.minute, r.cell.x) for r in found) == [(0, -1), (0, 0), (0, 15), (0, 16)]
+
+
+def test_small_kept_tables_are_broadcast(spark):
+    few = checkpointer(spark)(spark.range(10 ** 7).filter("id < 5"))
+    joined = spark.range(10 ** 7).join(few, "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 5
