@@ -199,6 +199,14 @@ def test_only_cells_with_others_near_them_are_compared(spark):
     assert sorted((r.minute, r.cell.x) for r in found) == [(0, -1), (0, 0), (0, 15), (0, 16)]
 
 
+def test_hotspots_read_the_positions_once(spark, tmp_path):
+    rows = spark.range(100).selectExpr("'a' organization_id", "'v' || id % 7 data_id", "48.0021D location_lat", "11.0D + id % 2 / 200 location_lng")
+    rows.write.parquet(f"{tmp_path}/points")
+    found = proximity.hotspot_clusters(spark.read.parquet(f"{tmp_path}/points"), checkpoint=_cut(spark))
+    assert not found.inputFiles()
+    assert [(r.cells, r.reports, r.vehicles, round(r.center_lat, 6), round(r.center_lng, 6)) for r in found.collect()] == [(2, 100, 7, 48.0021, 11.0025)]
+
+
 def test_small_kept_tables_are_broadcast(spark):
     few = checkpointer(spark)(spark.range(10 ** 7).filter("id < 5"))
     joined = spark.range(10 ** 7).join(few, "id")
