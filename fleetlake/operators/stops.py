@@ -184,8 +184,7 @@ def dwell_runs(points: DataFrame, radius_km: float = 0.1, checkpoint=None,
         changed = cut(changed)
         if changed.isEmpty():
             break
-        redone = _walk(pts.join(changed.select("data_id", "chunk"), ["data_id", "chunk"], "left_semi"),
-                       changed, radius_km)
+        redone = _walk(pts, changed, radius_km)
         kept = runs.join(changed.select("data_id", "chunk"), ["data_id", "chunk"], "left_anti")
         runs = cut(kept.unionByName(redone))
     return (runs.groupBy("data_id", "anchor_time", "anchor_lat", "anchor_lng")
