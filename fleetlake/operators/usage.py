@@ -43,15 +43,15 @@ def vehicle_utilization(points: DataFrame, current: DataFrame) -> DataFrame:
         *(f"s.{k}" for k in keys), (F.col("inside") / HOUR).alias("inside_hours"), ((observed - F.col("inside")) / HOUR).alias("idle_hours"))
 
 
-def period_update_gaps(vehicles: DataFrame, current: DataFrame, gap_hours: float = 4.0) -> DataFrame:
+def period_update_gaps(vehicles: DataFrame, current: DataFrame, gap_hours: float = 4.0, checkpoint=lambda df: df) -> DataFrame:
     """Operating periods in which a vehicle fell silent for longer than ``gap_hours``.
 
     A silence starts with a report inside the period and ends with the vehicle's next
     report, the period or the feed.  Only reports before a long silence are matched with
-    periods.
+    periods.  ``checkpoint`` is applied to the reports, which are read several times.
     """
     reports = vehicles.filter((F.col("event") == "update") & F.col("location_at").isNotNull() & has_vehicle_id())
-    reports = reports.select("organization_id", "data_id", "location_at").distinct()
+    reports = checkpoint(reports.select("organization_id", "data_id", "location_at").distinct())
     end = F.lit(reports.agg(F.max("location_at")).first()[0]).cast("timestamp")
     # Next times are looked up per vehicle and day; the last of a day is followed by the first of a later day.
     times = reports.select("data_id", "location_at", F.to_date("location_at").alias("day")).distinct()

@@ -263,7 +263,8 @@ def vehicle_utilization_daily(spark: SparkSession, folder: str) -> DataFrame:
 def period_update_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Operating periods during which a vehicle of the organization was silent for more than four hours."""
     lines = feed_lines(spark, folder)
-    return usage.period_update_gaps(vehicle_table(lines), periods.current_operating_periods(operating_period_table(lines)))
+    current = periods.current_operating_periods(operating_period_table(lines))
+    return usage.period_update_gaps(vehicle_table(lines), current, checkpoint=checkpointer(spark))
 
 
 def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import stops, usage
 from fleetlake.operators.feed import vehicle_table
 from fleetlake.plans import reports
+from fleetlake.session import checkpointer
 from fleetlake.sources.tables import feed_lines
 
 
@@ -62,3 +63,12 @@ def test_forecast_is_as_good_as_the_plain_mean(spark, data_dir):
     assert n == 24 * orgs > 0 and error <= 1.05 * mean_error
     earlier = usage.forecast_hourly_activity(vehicles.filter(F.col("at") < start), "2019-06-07")
     assert sorted(earlier.collect()) == sorted(forecast.collect())
+
+
+def test_silences_read_the_reports_once(spark, tmp_path):
+    spark.sql("""SELECT 'a' organization_id, 'v' data_id, 'update' event, timestamp'2019-06-01 00:00:00' + make_dt_interval(0, 6 * id) location_at
+                 FROM range(3)""").write.parquet(f"{tmp_path}/vehicles")
+    current = spark.sql("""SELECT 'a' organization_id, 'p' data_id, timestamp'2019-06-01 00:00:00' operation_start,
+                           timestamp'2019-06-02 00:00:00' operating_finish""")
+    found = usage.period_update_gaps(spark.read.parquet(f"{tmp_path}/vehicles"), current, checkpoint=checkpointer(spark))
+    assert not any("/vehicles/" in f for f in found.inputFiles()) and [(r.vehicles, r.longest_hours) for r in found.collect()] == [(1, 6.0)]
