@@ -30,33 +30,47 @@ RUN_SCHEMA = ("data_id string, chunk date, in_time timestamp, in_lat double, in_
 _ANCHOR_COLS = ("in_time", "in_lat", "in_lng")
 
 
-def walk_chunk(t, lat, lng, incoming, radius_km: float) -> list[tuple]:
-    """Greedy runs of one (vehicle, chunk) whose points are sorted by time, latitude, longitude.
+def run_starts(lat, lng, bounds, incoming, radius_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """Where greedy runs start in chunks of points sorted by time, latitude, longitude.
 
-    ``incoming`` is the (time, lat, lng) anchor open at the end of the previous
-    chunk, or None.  Returns (anchor_time, anchor_lat, anchor_lng, last_time,
-    points) per run in order; the last run's anchor is the outgoing anchor.
+    Chunk k holds the points from ``bounds[k]`` to ``bounds[k + 1]``; ``incoming[k]`` is the
+    (lat, lng) of the anchor open at the end of the previous chunk, or None.  Returns the index
+    of each run's first point and whether the run goes on from an incoming anchor.
+
+    A driving vehicle leaves nearly every position at once.  Where each point is far from the
+    one before it is known for all points together; only runs of several points are followed.
     """
-    n = len(t)
-    runs = []
-    anchor = incoming if incoming is not None else (t[0], lat[0], lng[0])
-    pos = 0
-    while pos < n:
-        a_t, a_lat, a_lng = anchor
-        j, step, end = pos, 64, n
-        while j < n:
-            hi = min(n, j + step)
-            far = np.flatnonzero(haversine_km_np(a_lat, a_lng, lat[j:hi], lng[j:hi]) > radius_km)
+    n = len(lat)
+    joined = np.r_[~(haversine_km_np(lat[:-1], lng[:-1], lat[1:], lng[1:]) > radius_km), False]
+    joined[bounds[1:] - 1] = False
+    joins = np.r_[np.flatnonzero(joined), n]  # points that the next one stays near
+    opens, goes_on = np.ones(n, bool), np.zeros(n, bool)
+
+    def leaves(a_lat: float, a_lng: float, at: int, end: int) -> int:
+        """The first point from ``at`` on that is out of reach of an anchor."""
+        step = 64
+        while at < end:
+            to = min(end, at + step)
+            far = np.flatnonzero(haversine_km_np(a_lat, a_lng, lat[at:to], lng[at:to]) > radius_km)
             if far.size:
-                end = j + int(far[0])
-                break
-            j, step = hi, step * 2
-        if end > pos:
-            runs.append((a_t, a_lat, a_lng, t[end - 1], end - pos))
-        if end < n:
-            anchor = (t[end], lat[end], lng[end])
-        pos = end
-    return runs
+                return at + int(far[0])
+            at, step = to, step * 2
+        return end
+
+    for start, end, anchor in zip(bounds[:-1], bounds[1:], incoming):
+        at = start
+        if anchor is not None:
+            at = leaves(*anchor, start, end)
+            goes_on[start] = at > start
+            opens[start + 1:at] = False
+        k = np.searchsorted(joins, at)
+        while joins[k] < end:
+            first = joins[k]
+            at = leaves(lat[first], lng[first], first + 2, end)
+            opens[first + 1:at] = False
+            k += np.searchsorted(joins[k:k + at - first + 1], at)
+    firsts = np.flatnonzero(opens)
+    return firsts, goes_on[firsts]
 
 
 _OUT_COLS = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
@@ -64,37 +78,23 @@ _OUT_COLS = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
 
 def _walk_frame(pdf: pd.DataFrame, radius_km: float) -> pd.DataFrame:
     """Walk every complete (vehicle, chunk) group of a sorted frame."""
-    ids = pdf["data_id"].to_numpy()
-    chunks = pdf["chunk"].to_numpy()
-    t = pdf["location_at"].to_numpy()
-    lat = pdf["location_lat"].to_numpy(dtype=float)
-    lng = pdf["location_lng"].to_numpy(dtype=float)
-    in_t = pdf["in_time"].to_numpy()
-    in_lat = pdf["in_lat"].to_numpy(dtype=float)
-    in_lng = pdf["in_lng"].to_numpy(dtype=float)
+    ids, chunks = pdf["data_id"].to_numpy(), pdf["chunk"].to_numpy()
+    lat, lng = (pdf[c].to_numpy(dtype=float) for c in ("location_lat", "location_lng"))
     starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (chunks[1:] != chunks[:-1])])
     bounds = np.r_[starts, len(pdf)]
-    out = {c: [] for c in _OUT_COLS}
-    for s, e in zip(bounds[:-1], bounds[1:]):
-        incoming = None if pd.isna(in_t[s]) else (in_t[s], in_lat[s], in_lng[s])
-        runs = walk_chunk(t[s:e], lat[s:e], lng[s:e], incoming, radius_km)
-        for k, (a_t, a_lat, a_lng, last, npts) in enumerate(runs):
-            out["data_id"].append(ids[s])
-            out["chunk"].append(chunks[s])
-            out["in_time"].append(in_t[s])
-            out["in_lat"].append(in_lat[s])
-            out["in_lng"].append(in_lng[s])
-            out["anchor_time"].append(a_t)
-            out["anchor_lat"].append(a_lat)
-            out["anchor_lng"].append(a_lng)
-            out["last_time"].append(last)
-            out["points"].append(npts)
-            out["is_last"].append(k == len(runs) - 1)
-    frame = pd.DataFrame(out, columns=_OUT_COLS)
-    for c in ("in_time", "anchor_time", "last_time"):
-        frame[c] = pd.to_datetime(frame[c])
-    frame["points"] = frame["points"].astype("int64")
-    return frame
+    handed = pdf.iloc[starts]
+    incoming = [None if none else (a_lat, a_lng)
+                for none, a_lat, a_lng in zip(handed["in_time"].isna(), handed["in_lat"], handed["in_lng"])]
+    firsts, goes_on = run_starts(lat, lng, bounds, incoming, radius_km)
+    ends = np.r_[firsts[1:], len(pdf)]
+    runs = pdf.iloc[firsts].reset_index(drop=True)
+    for anchor, own, given in (("anchor_time", "location_at", "in_time"), ("anchor_lat", "location_lat", "in_lat"),
+                               ("anchor_lng", "location_lng", "in_lng")):
+        runs[anchor] = runs[own].where(~goes_on, runs[given])
+    runs["last_time"] = pdf["location_at"].iloc[ends - 1].array
+    runs["points"] = ends - firsts
+    runs["is_last"] = np.isin(ends, bounds)
+    return runs[_OUT_COLS]
 
 
 def _walk_partition(batches, radius_km: float):

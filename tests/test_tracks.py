@@ -211,3 +211,21 @@ def test_small_kept_tables_are_broadcast(spark):
     few = checkpointer(spark)(spark.range(10 ** 7).filter("id < 5"))
     joined = spark.range(10 ** 7).join(few, "id")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 5
+
+
+def test_driving_vehicles_are_walked_together(monkeypatch):
+    # Made-up track: a position every minute, each half a kilometre on; the last three lie together.
+    n, calls = 5000, []
+    lat = 48.0 + 0.005 * np.minimum(np.arange(n), n - 3)
+    frame = pd.DataFrame({"data_id": "car", "chunk": "week", "location_at": pd.date_range("2024-01-01", periods=n, freq="min"), "location_lat": lat,
+                          "location_lng": 11.0, "in_time": pd.NaT, "in_lat": np.nan, "in_lng": np.nan})
+    monkeypatch.setattr(stops, "haversine_km_np", lambda *a: calls.append(1) or haversine_km_np(*a))
+    runs = stops._walk_frame(frame, 0.1)
+    assert list(runs["points"]) == [1] * (n - 3) + [3] and list(runs["is_last"]) == [False] * (n - 3) + [True]
+    assert len(calls) < 10
+
+
+def test_positions_are_cast_once(spark):
+    lines = spark.createDataFrame([("a", 1, "{}")], "object_key string, line_no long, body string")
+    plan = tracks.positions(vehicle_table(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(env#") - plan.count(".at as timestamp)") == 2  # latitude and longitude
