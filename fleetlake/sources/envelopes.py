@@ -48,6 +48,14 @@ def quote_numbers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("body", F.regexp_replace("body", NUMBER, '$1"$2"'))
 
 
+def may_hold(body: Column, text: str) -> Column:
+    """False only for lines of which no JSON string can be ``text``, told without parsing them.
+
+    A string stands in a line as it is, unless a backslash escapes some of its characters.
+    """
+    return F.contains(body, F.lit(text)) | F.contains(body, F.lit("\\"))
+
+
 def parse_envelopes(body: Column, schema: T.StructType) -> Column:
     """The envelopes on a line as ``array<schema>``, null when not valid JSON objects."""
     parsed = F.from_json(body, T.ArrayType(schema), JSON_OPTIONS)

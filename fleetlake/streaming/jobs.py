@@ -27,10 +27,11 @@ from fleetlake.operators.transform import build_table
 from fleetlake.plans.zone import Zone
 from fleetlake.sinks import files
 from fleetlake.sinks.catalog import register_table
-from fleetlake.sources.envelopes import explode_envelopes
+from fleetlake.sources.envelopes import explode_envelopes, may_hold
 
 
 def _model_rows(lines: DataFrame, model: TableModel) -> DataFrame:
+    lines = lines.filter(may_hold(F.col("body"), model.name))  # each stream parses the lines of its own table only
     env = explode_envelopes(lines, read_schema(union_paths([model])), keep=("object_key",))
     return build_table(env, model)
 

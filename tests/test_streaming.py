@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.models import SHIPPED_MODELS
 from fleetlake.operators.activity import dedupe_vehicle_events, has_vehicle_id
 from fleetlake.operators.feed import operating_period_table, vehicle_table
 from fleetlake.operators.tracks import last_known_position
@@ -60,3 +61,13 @@ def test_table_loads(spark, lines, tmp_path):
                       F.countDistinct("day", "minute").alias("partitions")).first()
                 for name, t in (("vehicle", vehicle_table(lines)), ("operating_period", operating_period_table(lines)))]
     assert found == sorted(map(str, expected))
+
+
+def test_streams_parse_only_lines_that_can_hold_their_events(spark):
+    # Made-up lines: a plain one, one with an escaped letter, an array, and one of another table.
+    event = '{"on": "%s", "event": "update", "at": "2024-03-01T10:15:00Z", "organization_id": "a", "data": {"id": "v"}}'
+    bodies = [event % "vehicle", event % "vehicl\\u0065", f"[{event % 'operating_period'}, {event % 'vehicle'}]", event % "operating_period"]
+    lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "object_key string, line_no long, body string")
+    rows = jobs._model_rows(lines, SHIPPED_MODELS[0])
+    assert rows.count() == 3
+    assert "Contains(body" in rows._jdf.queryExecution().optimizedPlan().toString()
