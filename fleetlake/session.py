@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 #: spread over several tasks, while large inputs still get partitions of the
 #: advisory size and skewed ones are split.  A join side is broadcast when it is under 10 MB,
 #: by its file size or by its measured shuffle output.  An object that repeats a key is
-#: still an object, and streaming state lives on disk, so it can outgrow memory.
+#: still an object, and streaming state lives on disk, so it can outgrow memory.  A batch saves
+#: only its changes to the state, and keys are not looked up just to count them.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +32,8 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

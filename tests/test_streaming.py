@@ -63,6 +63,11 @@ def test_table_loads(spark, lines, tmp_path):
     assert found == sorted(map(str, expected))
 
 
+def test_state_is_saved_as_changes(spark, lines, tmp_path):
+    restarted(spark, lines, tmp_path, lambda s: jobs.stream_dedupe_events(s, f"{tmp_path}/out", f"{tmp_path}/log"))
+    assert any((tmp_path / "log" / "state").rglob("*.changelog"))
+
+
 def test_streams_parse_only_lines_that_can_hold_their_events(spark):
     # Made-up lines: a plain one, one with an escaped letter, an array, and one of another table.
     event = '{"on": "%s", "event": "update", "at": "2024-03-01T10:15:00Z", "organization_id": "a", "data": {"id": "v"}}'
