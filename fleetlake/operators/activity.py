@@ -177,8 +177,10 @@ def organization_runs(vehicles: DataFrame, *keys: str) -> DataFrame:
     rows.  Runs are found per vehicle and day and then joined up over the days, so a busy
     vehicle spreads over many tasks and its whole history is only sorted as one row per daily run.
     """
-    points = (vehicles.filter(has_vehicle_id()).groupBy(*keys, "data_id", "at", "organization_id")
-              .agg(F.count(F.lit(1)).alias("rows")).withColumn("last_at", F.col("at")).withColumn("day", event_date()))
+    # Dealt by vehicle and day, the rows are shuffled once for both counting and finding runs.
+    points = (vehicles.filter(has_vehicle_id()).select(*keys, "data_id", "at", "organization_id", event_date().alias("day"))
+              .repartition(*keys, "data_id", "day").groupBy(*keys, "data_id", "day", "at", "organization_id")
+              .agg(F.count(F.lit(1)).alias("rows")).withColumn("last_at", F.col("at")))
     return _joined_runs(_joined_runs(points, *keys, "data_id", "day"), *keys, "data_id")
 
 

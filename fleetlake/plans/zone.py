@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from fleetlake.models import PARTITION_COLUMNS, TableModel, read_schema, union_paths
 from fleetlake.operators.transform import build_table
-from fleetlake.session import fresh_workspace
+from fleetlake.session import checkpointer, fresh_workspace
 from fleetlake.sinks.catalog import DEFAULT_DATABASE, literal, point_view, qualified, quote, register_dataset
 from fleetlake.sinks.datasets import read_dataset, write_partitioned
 from fleetlake.sinks.files import make_dirs, partition_folders
@@ -250,9 +250,10 @@ def write_pairs(zone: Zone, lines: DataFrame, models: Sequence[TableModel], pair
     """
     if snapshot.held:
         pairs = pairs.join(zone.held(snapshot), "object_key", "left_anti")
+    # Kept, the pairs have a known size: few of them are broadcast, and the lines are not shuffled to find their files.
+    pairs = checkpointer(zone.spark)(pairs.select("object_key", "table_name").distinct())
     wanted = lines.join(pairs.select("object_key").distinct(), "object_key", "left_semi")
-    entries = zone.record(pairs.select("object_key", "table_name").distinct()
-                          .join(content_digests(wanted), "object_key", "left"), name)
+    entries = zone.record(pairs.join(content_digests(wanted), "object_key", "left"), name)
     env = loadable_envelopes(wanted, models, snapshot).persist(StorageLevel.MEMORY_AND_DISK)
     added = zone.spark.createDataFrame([], f"{SOURCE} string, table_name string, rows_added bigint")
     for m in models:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -69,3 +70,10 @@ def test_late_rows_split_join_and_extend_runs(spark):
         every = table(f"{first} {late}")
         merged = activity.merge_organization_runs(activity.organization_runs(table(first)), table(late), every)
         assert rows(merged) == rows(activity.organization_runs(every).select(merged.columns)), (first, late)
+
+
+def test_runs_shuffle_the_rows_once(spark):
+    rows = spark.createDataFrame([], "data_id string, at timestamp, organization_id string")
+    plan = activity.organization_runs(rows)._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan)
+    assert len(dealt_by) == 2 and not any(" at#" in keys for keys in dealt_by)
