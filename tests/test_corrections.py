@@ -111,3 +111,12 @@ def test_date_partitions(spark):
     corrections.replace_date(zone, VEHICLE_MODEL, "2024-03-02", other.limit(0))
     assert {(r.table_name, str(r.event_date), r.rows) for r in corrections.partition_listing(zone, SHIPPED_MODELS).collect()} == {
         ("vehicle_table", "2024-03-01", 5), ("vehicle_table", "2024-03-03", 1), ("operating_period_table", "2024-03-02", 1)}
+
+
+def test_only_lines_that_can_name_the_organization_are_parsed(spark):
+    # Made-up events whose ids are written in other ways than they are read.
+    ids = ['"b"', '" 1000.0 "', "1e3", '"1000\\u002e0"', '"B"']
+    lines = spark.createDataFrame([("f", i, f'{{"organization_id": {v}}}') for i, v in enumerate(ids)], "object_key string, line_no long, body string")
+    judged = corrections.judge_lines(lines, "1000.0")
+    assert [r.fate for r in judged.orderBy("line_no").collect()] == ["keep", "remove", "remove", "remove", "keep"]
+    assert "Contains(lower(body" in judged._jdf.queryExecution().optimizedPlan().toString()
